@@ -95,3 +95,15 @@ def test_plan_has_no_python(spark, sf001):
     plan = L.backlink_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "ReadSchema: struct<line:string>" in plan or "line:string" in plan
+
+
+def test_salting_hot_sources_changes_nothing(spark, sf001):
+    adj = G.adjacency(L.load_table(spark, sf001, "link_lines"))
+    plain = G.rank_trace(adj, 4).collect()
+    # every source counts as hot here, so every join goes through the salted path
+    salted = G.rank_trace(adj, 4, hot_source_lines=0, salt_buckets=4).collect()
+    assert_same_rows(salted, plain, places=12)
+    hot_small = G.rank_trace(_adj(spark, SMALL + ["a x", "a y"]), 3, hot_source_lines=1,
+                             salt_buckets=3).collect()
+    base_small = G.rank_trace(_adj(spark, SMALL + ["a x", "a y"]), 3).collect()
+    assert_same_rows(hot_small, base_small, places=15)

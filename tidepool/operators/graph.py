@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import split_literal, tail_tokens
+from tidepool.session import checkpoint_root
 
 
 def adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -110,43 +111,88 @@ def _sum_shares(contrib: DataFrame) -> DataFrame:
     return contrib.groupBy("node").agg(F.sum("share").alias("rank"))
 
 
+# A source on more lines than this is spread over SALT_BUCKETS partitions for the joins.
+HOT_SOURCE_LINES = 1_000_000
+SALT_BUCKETS = 32
+
+
+def hot_sources(lines: DataFrame, min_lines: int) -> DataFrame:
+    """``src``: sources on more than ``min_lines`` lines.
+
+    There are at most (number of lines / ``min_lines``) of them, which bounds the table
+    and makes it safe to broadcast.
+    """
+    counts = lines.groupBy("src").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > min_lines).select("src")
+
+
+def salted_lines(lines: DataFrame, hot: DataFrame, buckets: int) -> DataFrame:
+    """Lines with ``salt``: a hash bucket of the line for hot sources, 0 otherwise."""
+    flagged = lines.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "src", "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("file", "line_no"), F.lit(buckets)))
+    return flagged.select("src", F.coalesce(salt, F.lit(0)).cast("int").alias("salt"),
+                          "targets", "d")
+
+
+def salted_ranks(ranks: DataFrame, hot: DataFrame, buckets: int) -> DataFrame:
+    """Ranks with ``salt``; a hot source's rank is repeated once per salt bucket."""
+    flagged = ranks.join(
+        F.broadcast(hot.select(F.col("src").alias("node"), F.lit(True).alias("_hot"))),
+        "node", "left",
+    )
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+        F.array(F.lit(0)))
+    return flagged.select(F.col("node").alias("src"), F.explode(salts).alias("salt"), "rank")
+
+
 def rank_rounds(
-    adj: DataFrame, rounds: int = 10, checkpoint_every: int = 1, num_partitions: int | None = None
+    adj: DataFrame, rounds: int = 10, checkpoint_every: int = 1,
+    num_partitions: int | None = None, hot_source_lines: int = HOT_SOURCE_LINES,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(round, ranks)`` for rounds 0..``rounds``.
 
     The per-line target lists are hash-partitioned by source once and cached, so each
-    round shuffles only the rank table (one row per page) to meet them, and the sum
-    by target aggregates partially before its shuffle, so heavily linked pages cost one
-    partial row per task. Ranks are checkpointed to the session's checkpoint folder
-    every ``checkpoint_every`` rounds, which cuts the plan's lineage and lets a lost
-    executor recompute at most that many rounds. Skewed sources are split by
-    adaptive execution's skew-join handling, since the rank side has one row per key.
+    round shuffles only the rank table (one row per page) to meet them, and the sum by
+    target aggregates partially before its shuffle, so heavily linked pages cost one
+    partial row per task. A source on more than ``hot_source_lines`` lines would make
+    one oversized partition of that cache, so its lines are spread over
+    ``salt_buckets`` buckets and its rank row is repeated once per bucket in the join.
+    Ranks are checkpointed to the session's checkpoint folder every
+    ``checkpoint_every`` rounds, which cuts the plan's lineage and lets a lost executor
+    recompute at most that many rounds.
     """
-    lines = distinct_targets(adj).select("src", "targets", "d")
-    lines = (lines.repartition(num_partitions, "src") if num_partitions
-             else lines.repartition("src")).persist()
+    spark = adj.sparkSession
+    checkpoint_root(spark)
+    lines = distinct_targets(adj)
+    hot = hot_sources(lines, hot_source_lines).checkpoint(eager=True)
+    salted = salted_lines(lines, hot, salt_buckets)
+    salted = (salted.repartition(num_partitions, "src", "salt") if num_partitions
+              else salted.repartition("src", "salt")).persist()
     try:
         ranks = initial_ranks(adj).checkpoint(eager=True)
         yield 0, ranks
         for r in range(1, rounds + 1):
-            ranks = _sum_shares(contributions(lines, ranks))
+            joined = salted.join(salted_ranks(ranks, hot, salt_buckets), ["src", "salt"])
+            contrib = joined.select(F.explode("targets").alias("node"),
+                                    (F.col("rank") / F.col("d")).alias("share"))
+            ranks = _sum_shares(contrib)
             if checkpoint_every and (r % checkpoint_every == 0 or r == rounds):
                 ranks = ranks.checkpoint(eager=True)
             yield r, ranks
     finally:
-        lines.unpersist()
+        salted.unpersist()
 
 
-def pagerank(adj: DataFrame, rounds: int = 10, checkpoint_every: int = 3) -> DataFrame:
+def pagerank(adj: DataFrame, rounds: int = 10, checkpoint_every: int = 3, **salting) -> DataFrame:
     """``node, rank`` after exactly ``rounds`` rounds of undamped rank sharing."""
     final = None
-    for _, ranks in rank_rounds(adj, rounds, checkpoint_every):
+    for _, ranks in rank_rounds(adj, rounds, checkpoint_every, **salting):
         final = ranks
     return final
 
 
-def rank_trace(adj: DataFrame, rounds: int = 10) -> DataFrame:
+def rank_trace(adj: DataFrame, rounds: int = 10, **salting) -> DataFrame:
     """``round, node, rank`` for every round from 0 to ``rounds``.
 
     Each round is checkpointed, so the union reads materialised tables instead of
@@ -154,7 +200,7 @@ def rank_trace(adj: DataFrame, rounds: int = 10) -> DataFrame:
     """
     parts = [
         ranks.select(F.lit(r).cast("int").alias("round"), "node", "rank")
-        for r, ranks in rank_rounds(adj, rounds, checkpoint_every=1)
+        for r, ranks in rank_rounds(adj, rounds, checkpoint_every=1, **salting)
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -31,3 +31,17 @@ def file_row_counts(spark: SparkSession, path: str, fmt: str = "parquet", **opti
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy("file")
     )
+
+
+def partition_profile(df: DataFrame) -> DataFrame:
+    """``partition, n``: how many rows each partition of ``df`` holds.
+
+    A distributed count per partition id, for checking how evenly a repartition spread
+    the rows without bringing any partition's rows to the driver.
+    """
+    return (
+        df.select(F.spark_partition_id().alias("partition"))
+        .groupBy("partition")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy("partition")
+    )
