@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidepool.plans import export as X
@@ -92,3 +94,89 @@ def test_stream_ingest_equals_batch(spark, sf001, tmp_path):
     batch = X.tweet_csv_ingest(spark, sf001, str(tmp_path / "batch")).collect()
     streamed = X.tweet_stream_ingest(spark, sf001, str(tmp_path / "stream"), waves=2).collect()
     assert_same_rows(streamed, batch)
+
+
+# An independent reading of the record rules, line by line in Python, to compare with.
+LONG_FIELDS = {0, 4, 7, 8, 14, 15}
+DATE_FIELD = 2
+
+
+def _py_fields(line):
+    fields, i, n = [], 0, len(line)
+    while True:
+        while i < n and line[i] == " ":
+            i += 1
+        if i < n and line[i] == '"':
+            i += 1
+            buf = []
+            while i < n:
+                if line[i] == '"':
+                    if i + 1 < n and line[i + 1] == '"':
+                        buf.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                buf.append(line[i])
+                i += 1
+            while i < n and line[i] != ",":
+                buf.append(line[i])
+                i += 1
+            fields.append("".join(buf))
+        else:
+            j = line.find(",", i)
+            j = n if j < 0 else j
+            fields.append(line[i:j])
+            i = j
+        if i >= n:
+            return fields
+        i += 1
+        if i == n:
+            fields.append("")
+            return fields
+
+
+def _py_value(k, f):
+    """(ok, value) for field ``k`` holding text ``f``."""
+    import re
+    if f == "":
+        return True, None
+    if k in LONG_FIELDS:
+        if re.fullmatch(r"[+-]?\d+", f) and -2**63 <= int(f) < 2**63:
+            return True, int(f)
+        return False, None
+    if k == DATE_FIELD:
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", f):
+            return False, None
+        try:
+            return True, dt.datetime.strptime(f, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return False, None
+    return True, f
+
+
+def _py_rows(lines, strict):
+    rows = []
+    for line in lines:
+        fields = _py_fields(line)
+        if strict and len(fields) != 16:
+            continue
+        fields = (fields + [""] * 16)[:16]
+        vals = [_py_value(k, f) for k, f in enumerate(fields)]
+        if strict and not all(ok for ok, _ in vals):
+            continue
+        rows.append(tuple(v for _, v in vals))
+    return rows
+
+
+
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("strict", [True, False])
+def test_parse_matches_line_by_line_python(spark, request, folder, strict):
+    data_dir = request.getfixturevalue(folder)
+    lines = X.load_table(spark, data_dir, "tweet_export_lines")
+    texts = [r.line for r in X.export_records(lines).select("line").collect()]
+    got = X.parse_export_lines(lines, drop_malformed=strict).collect()
+    assert_same_rows(got, _py_rows(texts, strict))
