@@ -107,3 +107,12 @@ def test_salting_hot_sources_changes_nothing(spark, sf001):
                              salt_buckets=3).collect()
     base_small = G.rank_trace(_adj(spark, SMALL + ["a x", "a y"]), 3).collect()
     assert_same_rows(hot_small, base_small, places=15)
+
+
+def test_text_files_round_trip(spark, sf001, tmp_path):
+    from tidepool.sources.lines import read_text_lines, stage_line_files
+    lines = L.load_table(spark, sf001, "link_lines")
+    path = stage_line_files(lines, str(tmp_path / "text"), header=False)
+    back = read_text_lines(spark, path)
+    assert sorted(r.line for r in back.collect()) == sorted(r.line for r in lines.collect())
+    assert L.backlinks_from_lines(back).collect() == L.backlink_report(spark, sf001).collect()

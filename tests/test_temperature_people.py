@@ -99,3 +99,14 @@ def test_register_load_on_tables(spark, sf001):
     body = P.split_register_lines(P.load_table(spark, sf001, "people_csv"))
     assert loaded.count() == body.where(F.trim("line") != "").count()
     assert loaded.where(F.col("playerID").isNull()).count() == 0
+
+
+def test_register_with_inferred_types(spark, sf001, tmp_path):
+    from tidepool.sources.csv import read_csv_with_header
+    from tidepool.sources.lines import stage_line_files
+    path = stage_line_files(P.load_table(spark, sf001, "people_csv"), str(tmp_path / "r"))
+    typed = read_csv_with_header(spark, path, infer_types=True)
+    assert typed.columns[:2] == ["playerID", "birthYear"]
+    assert dict(typed.dtypes)["playerID"] == "string"
+    assert typed.count() == P.split_register_lines(P.load_table(spark, sf001, "people_csv")).where(
+        F.trim("line") != "").count()

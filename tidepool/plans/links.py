@@ -31,10 +31,15 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.edges(_adjacency(spark, data_dir))
 
 
+def backlinks_from_lines(lines: DataFrame) -> DataFrame:
+    """Reverse index of first targets from any table of link lines (``file, line_no, line``)."""
+    pairs = G.first_target_pairs(G.adjacency(lines))
+    return G.reverse_links(pairs).orderBy("target")
+
+
 def backlink_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page named first on some line, the sorted sources naming it first."""
-    pairs = G.first_target_pairs(_adjacency(spark, data_dir))
-    return G.reverse_links(pairs).orderBy("target")
+    return backlinks_from_lines(load_table(spark, data_dir, "link_lines"))
 
 
 def backlink_report_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +100,14 @@ def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return contrib.select("file", "line_no", "src", F.col("node").alias("dst"), "share")
 
 
+def ranks_from_lines(lines: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Page ranks after ``rounds`` rounds from any table of link lines, highest first."""
+    return G.pagerank(G.adjacency(lines), rounds).orderBy(*G.rank_order())
+
+
 def ranked_pages(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Page ranks after ``rounds`` rounds, highest first."""
-    return G.pagerank(_adjacency(spark, data_dir), rounds).orderBy(*G.rank_order())
+    return ranks_from_lines(load_table(spark, data_dir, "link_lines"), rounds)
 
 
 def pagerank_round_trace(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:

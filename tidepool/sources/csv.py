@@ -81,3 +81,17 @@ def read_csv_files(
 
 def string_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
+
+
+def read_csv_with_header(
+    spark: SparkSession, path: str, infer_types: bool = False, **options: str
+) -> DataFrame:
+    """CSV files whose first line names the columns; values as strings or inferred types.
+
+    Type inference reads the data one extra time and can change its mind as data
+    grows, so jobs that run repeatedly should declare a schema instead.
+    """
+    opts = {"header": "true", "recursiveFileLookup": "true",
+            "inferSchema": "true" if infer_types else "false"}
+    opts.update(options)
+    return spark.read.options(**opts).csv(path)

@@ -43,28 +43,30 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
     return with_headers(lines).where(F.col("line") != F.col("header")).drop("header", "header_no")
 
 
-def stage_line_files(lines: DataFrame, path: str, chunk_lines: int = 1_000_000) -> str:
-    """Write the lines back as text files under ``path``, each starting with its header.
-
-    Lines keep their ``line_no`` order. A file longer than ``chunk_lines`` is split into
-    several staged files, each with the file's header as its first line, so one large
-    input file does not become one task. Files land in ``path/file=<name>/chunk=<k>/``;
-    read them back with ``recursiveFileLookup``. The folder is replaced.
+def stage_line_files(
+    lines: DataFrame, path: str, chunk_lines: int = 1_000_000, header: bool = True
+) -> str:
+    """Write the lines back as text files under ``path``, in ``line_no`` order.
+
+    A file longer than ``chunk_lines`` is split into several staged files, so one large
+    input file does not become one task. With ``header`` each staged file starts with
+    its input file's first line (and that line is not repeated as data), so CSV readers
+    see a header in every file. Files land in ``path/file=<name>/chunk=<k>/``; read
+    them back with ``recursiveFileLookup``. The folder is replaced.
     """
-    headed = with_headers(lines)
-    body = headed.where(F.col("line_no") != F.col("header_no")).select(
-        "file", (F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("chunk"),
-        F.col("line_no").alias("pos"), "line",
-    )
-    chunk_headers = (
-        headed.where(F.col("line_no") != F.col("header_no"))
-        .select("file", (F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("chunk"),
-                "header")
-        .groupBy("file", "chunk")
-        .agg(F.first("header").alias("line"))
-        .select("file", "chunk", F.lit(-1).cast("long").alias("pos"), "line")
-    )
-    staged = body.unionByName(chunk_headers)
+    chunk = (F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("chunk")
+    if header:
+        headed = with_headers(lines).where(F.col("line_no") != F.col("header_no"))
+        body = headed.select("file", chunk, F.col("line_no").alias("pos"), "line")
+        chunk_headers = (
+            headed.select("file", chunk, "header")
+            .groupBy("file", "chunk")
+            .agg(F.first("header").alias("line"))
+            .select("file", "chunk", F.lit(-1).cast("long").alias("pos"), "line")
+        )
+        staged = body.unionByName(chunk_headers)
+    else:
+        staged = lines.select("file", chunk, F.col("line_no").alias("pos"), "line")
     (
         staged.repartition("file", "chunk")
         .sortWithinPartitions("file", "chunk", "pos")
@@ -76,6 +78,16 @@ def stage_line_files(lines: DataFrame, path: str, chunk_lines: int = 1_000_000)
     return path
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every text file under ``path`` as ``value``, as ``spark.read.text`` gives."""
-    return spark.read.option("recursiveFileLookup", "true").text(path)
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path`` as ``file, line_no, line``.
+
+    ``file`` is the file's path. ``line_no`` is a unique, increasing key per line, not a
+    1-based line number: text files carry no line numbers, and numbering them would
+    need a pass over each whole file in one task.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
