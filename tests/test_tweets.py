@@ -41,7 +41,7 @@ def test_threshold_is_strict(spark):
                                   "trending_tags_tumbling", "top_tags_per_window",
                                   "tag_totals", "likes_by_lang"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_result_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(T, name)(spark, data_dir)
     sql = getattr(T, name.upper() + "_SQL")

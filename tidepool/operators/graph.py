@@ -4,7 +4,7 @@ A line is split on every single space, so doubled or trailing spaces give the em
 page ''. The first token is the line's source and the rest its targets. Pages compare
 exactly (case kept).
 
-Rank sharing follows the original job, not the textbook:
+Rank sharing here is not the textbook PageRank:
 
 * round 0 gives each of the N distinct sources rank 1/N;
 * each round, every line whose source holds a rank passes rank/d to each of its d

@@ -213,7 +213,7 @@ def affairs_single_feature_model(spark: SparkSession, data_dir: str) -> DataFram
     ).orderBy("children_yes")
 
 
-# Reference SQL (DuckDB).
+# Expected results in DuckDB SQL.
 
 SPLIT_SQL_EXPR = (f"CASE WHEN ('0x' || substr(md5('{SEED}:' || id::VARCHAR), 1, 8))::BIGINT % 100 "
                   f"< {TRAIN_PERCENT} THEN 'train' ELSE 'test' END")

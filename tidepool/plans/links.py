@@ -127,7 +127,7 @@ def top_ranked_pages(
     return numbered.select(F.col("position").cast("int"), "node", "rank").orderBy("position")
 
 
-# Reference SQL (DuckDB). Lines are split on single spaces; src is the first token.
+# Expected results in DuckDB SQL. Lines are split on single spaces; src is the first token.
 
 _LINES = """
 WITH tok AS (

@@ -1,9 +1,8 @@
 """Player-register jobs: the hand parse by field position, its rejects, and cohort counts.
 
 The register arrives as CSV text lines. The hand parse splits each line on every comma
-with no quote handling - a quoted city holding a comma shifts later fields, exactly as
-the original job behaves - and keeps lines whose 18th field (height, in inches) is
-digits only. ``people_csv_load`` is the quote-aware alternative, binding fields by the
+with no quote handling - so a quoted city holding a comma shifts later fields - and
+keeps lines whose 18th field (height, in inches) is digits only. ``people_csv_load`` is the quote-aware alternative, binding fields by the
 header's names.
 """
 

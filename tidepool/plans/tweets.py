@@ -17,7 +17,7 @@ from tidepool.sources.shards import file_row_counts, write_shards
 from tidepool.sources.tables import load_table
 from tidepool.session import scratch_path
 
-# The trending-tag parameters of the original feed analysis: hour-long windows every
+# The trending-tag parameters: hour-long windows every
 # half hour, and a tag trends when used more than 100 times in one window.
 WINDOW_SIZE = "60 minutes"
 WINDOW_SLIDE = "30 minutes"
@@ -145,7 +145,7 @@ def shard_size_report(
     return file_row_counts(spark, path, "parquet")
 
 
-# Reference results in DuckDB SQL, over the tables registered as views by name.
+# Expected results in DuckDB SQL, over the tables registered as views by name.
 
 TWEET_TAGS_SQL = """
 SELECT tweet_id, created_at, unnest(string_split(hashtags, ',')) AS tag
