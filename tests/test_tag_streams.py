@@ -42,7 +42,8 @@ def test_late_row_kept_in_complete_mode(spark, tmp_path):
 
 def test_append_drops_late_rows_and_waits_for_the_watermark(spark, tmp_path):
     data_dir = _feed(spark, tmp_path, [(i, t, "a") for i, t in LATE])
-    got = S.trending_tags_stream_append(spark, data_dir, str(tmp_path / "w"), waves=4).collect()
+    got = S.trending_tags_stream_append(spark, data_dir, str(tmp_path / "w"), waves=4,
+                                        n_files=4).collect()
     assert [(r.window_start, r.n) for r in got] == [
         (dt.datetime(2025, 12, 31, 23, 30), 1), (dt.datetime(2026, 1, 1, 0, 0), 1)]
 
@@ -50,7 +51,8 @@ def test_append_drops_late_rows_and_waits_for_the_watermark(spark, tmp_path):
 def test_update_merges_changed_counts(spark, tmp_path):
     rows = LATE[:3] + [(5, dt.datetime(2026, 1, 11, 0, 20)), LATE[3]]
     data_dir = _feed(spark, tmp_path, [(i, t, "a") for i, t in rows])
-    got = S.trending_tags_stream_update(spark, data_dir, str(tmp_path / "w"), waves=5).collect()
+    got = S.trending_tags_stream_update(spark, data_dir, str(tmp_path / "w"), waves=5,
+                                        n_files=5).collect()
     counts = {r.window_start: r.n for r in got}
     assert counts[dt.datetime(2026, 1, 1, 0, 0)] == 1          # the late row was dropped
     assert counts[dt.datetime(2026, 1, 11, 0, 0)] == 2         # upserted from 1 to 2
@@ -64,3 +66,17 @@ def test_append_on_feed_never_exceeds_batch(spark, sf001, tmp_path):
     upd = S.trending_tags_stream_update(spark, sf001, str(tmp_path / "u")).collect()
     assert all(r.n <= batch[(r.window_start, r.tag)] for r in upd)
     assert len(upd) >= len(got)
+
+
+def test_append_on_time_ordered_feed_equals_closed_batch_windows(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    data_dir = str(tmp_path / "data")
+    feed = T.load_table(spark, sf001, "tweets").where(F.col("created_at").isNotNull())
+    feed.orderBy("created_at").coalesce(1).write.parquet(f"{data_dir}/tweets.parquet")
+    got = S.trending_tags_stream_append(spark, data_dir, str(tmp_path / "w"), waves=2,
+                                        n_files=6).collect()
+    latest = feed.agg(F.max("created_at")).first()[0]
+    closed = latest - dt.timedelta(hours=24)
+    expected = [r for r in T.tag_window_counts(spark, data_dir).collect() if r.window_end <= closed]
+    assert len(got) > 0
+    assert_same_rows(got, expected)

@@ -108,18 +108,28 @@ def coefficients(spark: SparkSession, model: PipelineModel, names: Sequence[str]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def auc(scored: DataFrame, probability: str = "probability", label: str = "label") -> float | None:
+def _class_counts(label: str) -> list[Column]:
+    return [
+        F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) == 0.0, 1).otherwise(0)).alias("neg"),
+    ]
+
+
+def auc(
+    scored: DataFrame, probability: str = "probability", label: str = "label",
+    counts: tuple[int, int] | None = None,
+) -> float | None:
     """Area under the ROC curve: the share of (positive, negative) pairs ranked right.
 
     Ties count one half. MLlib's evaluator with ``numBins=0`` keeps every distinct score
     as a threshold (no down-sampling), sorting the scores across the cluster; the area
-    of its exact ROC curve is this pair statistic. NULL when a class is missing.
+    of its exact ROC curve is this pair statistic. NULL when a class is missing;
+    ``counts`` (positives, negatives) saves a pass when already known.
     """
-    counts = scored.agg(
-        F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col(label) == 0.0, 1).otherwise(0)).alias("neg"),
-    ).first()
-    if not counts.pos or not counts.neg:
+    if counts is None:
+        row = scored.agg(*_class_counts(label)).first()
+        counts = (row.pos or 0, row.neg or 0)
+    if not counts[0] or not counts[1]:
         return None
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol=probability, labelCol=label, metricName="areaUnderROC", numBins=0
@@ -135,9 +145,15 @@ METRICS_SCHEMA = StructType([
 
 
 def metrics(scored: DataFrame, label: str = "label") -> tuple[int, float | None, float | None]:
-    """``(n, auc, accuracy)`` of scored rows; accuracy is the share predicted right."""
+    """``(n, auc, accuracy)`` of scored rows; accuracy is the share predicted right.
+
+    One aggregation gives the row count, the accuracy and the class counts; the AUC
+    then needs one distributed sort of the scores.
+    """
     agg = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.when(F.col("prediction") == F.col(label), 1.0).otherwise(0.0)).alias("acc"),
+        *_class_counts(label),
     ).first()
-    return int(agg.n), auc(scored, label=label), agg.acc
+    area = auc(scored, label=label, counts=(agg.pos or 0, agg.neg or 0))
+    return int(agg.n), area, agg.acc

@@ -12,7 +12,9 @@ sliding by 30 minutes - the same ``window_counts`` as the batch jobs.
 * update mode emits the windows whose counts changed in each trigger and merges them
   into a table keyed by window and tag.
 
-Files arrive in waves; after each wave the query is restarted from its checkpoint.
+Files arrive in waves; after each wave the query is restarted from its checkpoint. For
+the append and update jobs each file is one consecutive slice of the feed's arrival
+order, so a row is late only when the feed itself delivered it late.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.windows import window_counts
+from tidepool.functions.text import split_literal
 from tidepool.plans.tweets import (
     TREND_THRESHOLD, WINDOW_SIZE, WINDOW_SLIDE, explode_tags,
 )
@@ -55,24 +58,42 @@ def shuffled_waves(tweets: DataFrame, path: str, waves: int, n_files: int) -> li
     ]
 
 
-def arrival_waves(tweets: DataFrame, path: str, waves: int, n_files: int) -> list:
-    """Waves of files in the feed's arrival order (its stored row order).
+def arrival_slices(tweets: DataFrame, n_files: int) -> DataFrame:
+    """Staged tag rows with ``_slice``: which of ``n_files`` consecutive arrival ranges
+    of the feed holds them.
 
-    Wave boundaries are approximate quantiles of the arrival position, found by one
-    distributed pass; every row lands in exactly one wave.
+    Arrival order is the feed's stored row order. Slice boundaries are approximate
+    quantiles of the arrival position, found by one distributed pass; every row lands
+    in exactly one slice.
     """
-    ordered = tweets.withColumn("_pos", F.monotonically_increasing_id())
-    cuts = ordered.approxQuantile("_pos", [i / waves for i in range(1, waves)], 0.001)
-    bounds = [None] + cuts + [None]
-    per_wave = max(1, n_files // waves)
+    ordered = tweets.select("tweet_id", "created_at", "hashtags").withColumn(
+        "_pos", F.monotonically_increasing_id())
+    cuts = sorted(set(ordered.approxQuantile(
+        "_pos", [i / n_files for i in range(1, n_files)], 0.001)))
+    slice_of = F.lit(len(cuts))
+    for k, cut in reversed(list(enumerate(cuts))):
+        slice_of = F.when(F.col("_pos") <= F.lit(cut), F.lit(k)).otherwise(slice_of)
+    return ordered.where(F.col("hashtags").isNotNull()).select(
+        "tweet_id", "created_at",
+        F.explode(split_literal("hashtags", ",")).alias("hashtags"),
+        slice_of.alias("_slice"),
+    )
+
+
+def arrival_waves(rows: DataFrame, path: str, waves: int, n_files: int) -> list:
+    """Waves of files in arrival order, one file per arrival slice.
+
+    Within a wave the files are written one after another, so their modification times -
+    the order in which a file stream takes new files - follow the arrival order.
+    """
+    per_wave = max(1, -(-n_files // waves))
 
     def wave(w: int):
-        cond = F.lit(True)
-        if bounds[w] is not None:
-            cond = cond & (F.col("_pos") > bounds[w])
-        if bounds[w + 1] is not None:
-            cond = cond & (F.col("_pos") <= bounds[w + 1])
-        return lambda: _write_wave(_tag_rows(ordered.where(cond)), path, per_wave, w == 0)
+        def arrive():
+            for k in range(w * per_wave, min(n_files, (w + 1) * per_wave)):
+                part = rows.where(F.col("_slice") == k).drop("_slice").coalesce(1)
+                part.write.mode("overwrite" if k == 0 else "append").parquet(path)
+        return arrive
 
     return [wave(w) for w in range(waves)]
 
@@ -116,7 +137,8 @@ def trending_tags_stream(
 
 
 def trending_tags_stream_append(
-    spark: SparkSession, data_dir: str, work: str | None = None, waves: int = 4,
+    spark: SparkSession, data_dir: str, work: str | None = None, waves: int = 2,
+    n_files: int = FILES,
 ) -> DataFrame:
     """Window counts emitted once each, after the 24-hour bound passes the window's end."""
     work = work or scratch_path(spark, "trending_append")
@@ -128,7 +150,11 @@ def trending_tags_stream_append(
                 .option("path", f"{work}/result")
                 .option("checkpointLocation", f"{work}/checkpoint"))
 
-    run_with_arrivals(arrival_waves(tweets, f"{work}/watched", waves, FILES), writer)
+    rows = arrival_slices(tweets, n_files).persist()
+    try:
+        run_with_arrivals(arrival_waves(rows, f"{work}/watched", waves, n_files), writer)
+    finally:
+        rows.unpersist()
     return spark.read.parquet(f"{work}/result").orderBy("window_start", "n", "tag")
 
 
@@ -141,7 +167,8 @@ def latest_per_key(updates: DataFrame) -> DataFrame:
 
 
 def trending_tags_stream_update(
-    spark: SparkSession, data_dir: str, work: str | None = None, waves: int = 4,
+    spark: SparkSession, data_dir: str, work: str | None = None, waves: int = 2,
+    n_files: int = FILES,
 ) -> DataFrame:
     """Window counts upserted into a table keyed by window and tag, trigger by trigger.
 
@@ -163,6 +190,10 @@ def trending_tags_stream_update(
         return (counts.writeStream.outputMode("update").foreachBatch(upsert)
                 .option("checkpointLocation", f"{work}/checkpoint"))
 
-    run_with_arrivals(arrival_waves(tweets, f"{work}/watched", waves, FILES), writer)
+    rows = arrival_slices(tweets, n_files).persist()
+    try:
+        run_with_arrivals(arrival_waves(rows, f"{work}/watched", waves, n_files), writer)
+    finally:
+        rows.unpersist()
     updates = spark.read.option("recursiveFileLookup", "true").parquet(log)
     return latest_per_key(updates).orderBy("window_start", "n", "tag")
