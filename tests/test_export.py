@@ -180,3 +180,13 @@ def test_parse_matches_line_by_line_python(spark, request, folder, strict):
     texts = [r.line for r in X.export_records(lines).select("line").collect()]
     got = X.parse_export_lines(lines, drop_malformed=strict).collect()
     assert_same_rows(got, _py_rows(texts, strict))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_export_matches_result_sql(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    from tests.conftest import duck
+    assert_same_rows(X.tweet_csv_permissive(spark, data_dir).collect(),
+                     duck(X.TWEET_CSV_PERMISSIVE_SQL, data_dir))
+    assert_same_rows(X.tweet_csv_ingest(spark, data_dir, str(tmp_path / "i")).collect(),
+                     duck(X.TWEET_CSV_INGEST_SQL, data_dir))

@@ -110,3 +110,10 @@ def test_register_with_inferred_types(spark, sf001, tmp_path):
     assert dict(typed.dtypes)["playerID"] == "string"
     assert typed.count() == P.split_register_lines(P.load_table(spark, sf001, "people_csv")).where(
         F.trim("line") != "").count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_register_load_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(P.people_csv_load(spark, data_dir).collect(),
+                     duck(P.PEOPLE_CSV_LOAD_SQL, data_dir))

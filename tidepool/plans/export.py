@@ -120,3 +120,72 @@ def tweet_stream_ingest(
 
     run_with_arrivals([arrival(w) for w in range(waves)], writer)
     return spark.read.parquet(f"{work}/table")
+
+
+# Expected results in DuckDB SQL. A field is a quoted string (doubled quotes inside, any
+# text after the closing quote kept), a quote left open to the end of the line, or a run
+# of non-commas; blanks before a field are skipped.
+_LONG_FIELDS = ["ID", "len", "Likes", "RTs", "Followers", "Friends"]
+
+_EXPORT_FIELDS = r"""
+WITH headers AS (
+  SELECT file, arg_min(line, line_no) AS header FROM tweet_export_lines GROUP BY file
+), records AS (
+  SELECT x.line FROM tweet_export_lines x JOIN headers h ON x.file = h.file
+  WHERE x.line <> h.header AND NOT regexp_full_match(x.line, '[\x00-\x20]*')
+), tokens AS (
+  SELECT line, regexp_extract_all(
+    line, '(?:^|,) *("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,]*)', 1) AS t
+  FROM records
+), fields AS (
+  SELECT line, len(t) AS n_fields, list_transform(t, lambda x:
+    CASE WHEN x = '' THEN NULL
+         WHEN regexp_matches(x, '^"(?:[^"]|"")*"')
+           THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                || regexp_extract(x, '^"(?:[^"]|"")*"(.*)$', 1)
+         WHEN starts_with(x, '"') THEN replace(x[2:], '""', '"')
+         ELSE x END) AS f
+  FROM tokens
+), typed AS (
+  SELECT n_fields,
+""" + ",\n".join(
+    f"    CASE WHEN f[{i + 1}] IS NULL THEN NULL WHEN regexp_full_match(f[{i + 1}], '[+-]?[0-9]+') "
+    f"THEN TRY_CAST(f[{i + 1}] AS BIGINT) END AS {name},\n"
+    f"    f[{i + 1}] IS NULL OR (regexp_full_match(f[{i + 1}], '[+-]?[0-9]+') "
+    f"AND TRY_CAST(f[{i + 1}] AS BIGINT) IS NOT NULL) AS {name}_ok"
+    if name in _LONG_FIELDS else
+    (f"    CASE WHEN regexp_full_match(f[{i + 1}], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+     f"THEN timezone('UTC', try_strptime(f[{i + 1}], '%Y-%m-%d %H:%M:%S')) END AS {name},\n"
+     f"    f[{i + 1}] IS NULL OR (regexp_full_match(f[{i + 1}], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+     f"AND try_strptime(f[{i + 1}], '%Y-%m-%d %H:%M:%S') IS NOT NULL) AS {name}_ok"
+     if name == "Date" else f"    f[{i + 1}] AS {name}")
+    for i, name in enumerate(FEED_SCHEMA.fieldNames())
+) + """
+  FROM fields
+)
+"""
+
+_EXPORT_COLUMNS = ", ".join(FEED_SCHEMA.fieldNames())
+
+TWEET_CSV_PERMISSIVE_SQL = _EXPORT_FIELDS + f"SELECT {_EXPORT_COLUMNS} FROM typed"
+
+TWEET_CSV_INGEST_SQL = _EXPORT_FIELDS + f"""
+SELECT {_EXPORT_COLUMNS} FROM typed
+WHERE n_fields = 16 AND Date_ok AND {' AND '.join(f'{c}_ok' for c in _LONG_FIELDS)}
+"""
+
+TWEET_STREAM_INGEST_SQL = TWEET_CSV_INGEST_SQL
+
+TRENDING_TAGS_FROM_EXPORT_SQL = f"""
+WITH kept AS ({TWEET_CSV_INGEST_SQL}),
+tags AS (
+  SELECT unnest(string_split(Hashtags, ',')) AS tag, Date FROM kept
+  WHERE Hashtags IS NOT NULL AND Date IS NOT NULL
+), windowed AS (
+  SELECT tag, epoch_us(Date) // 1800000000 - k AS w FROM tags, (VALUES (0), (1)) AS t(k)
+)
+SELECT to_timestamp(w * 1800) AS window_start, to_timestamp(w * 1800 + 3600) AS window_end,
+       tag, count(*)::BIGINT AS n
+FROM windowed GROUP BY w, tag HAVING count(*) > {TREND_THRESHOLD}
+ORDER BY window_start, n, tag
+"""

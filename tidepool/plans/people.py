@@ -143,9 +143,9 @@ def load_register(lines: DataFrame) -> DataFrame:
     parsed = parse_csv_lines(
         records, string_schema(names), drop_malformed=False, ignoreLeadingWhiteSpace="false"
     )
+    height = F.when(F.col("height").rlike("^[+-]?[0-9]+$"), F.col("height").try_cast("long"))
     return parsed.select(
-        *[F.col(c) for c in REGISTER_COLUMNS if c != "height"],
-        F.col("height").try_cast("long").alias("height"),
+        *[F.col(c) for c in REGISTER_COLUMNS if c != "height"], height.alias("height"),
     )
 
 
@@ -194,3 +194,27 @@ COHORT_COUNTS_BY_STATE_SQL = _HAND_PARSED + """
 SELECT birthState, count(*)::BIGINT AS n FROM players GROUP BY birthState
 ORDER BY n DESC, birthState
 """
+
+# The register read as CSV: a field is a quoted string (doubled quotes inside) or a run
+# of non-commas; positions follow the register's header.
+REGISTER_FIELDS_SQL = r"""
+WITH headers AS (
+  SELECT file, arg_min(line, line_no) AS header FROM people_csv GROUP BY file
+), fields AS (
+  SELECT regexp_extract_all(',' || p.line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+  FROM people_csv p JOIN headers h ON p.file = h.file
+  WHERE p.line <> h.header AND NOT regexp_full_match(p.line, '[\x00-\x20]*')
+), register AS (
+  SELECT list_transform(raw, lambda x: CASE WHEN x = '' THEN NULL
+           WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM fields
+)
+"""
+
+PEOPLE_CSV_LOAD_SQL = REGISTER_FIELDS_SQL + """
+SELECT f[1] AS playerID, f[14] AS nameFirst, f[15] AS nameLast, f[5] AS birthCountry,
+       f[6] AS birthState,
+       CASE WHEN regexp_full_match(f[18], '[+-]?[0-9]+') THEN TRY_CAST(f[18] AS BIGINT) END
+         AS height
+FROM register
+"""
