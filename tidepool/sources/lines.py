@@ -20,11 +20,16 @@ def is_blank(c: Column | str) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """``file, header_no, header``: the first line of every file.
 
-    A per-file ``min_by`` aggregates partially before the shuffle, so a file holding a
-    large share of all lines costs one partial row per task.
+    The first line number per file is a hash aggregate on a number (partial before the
+    shuffle, so a file holding a large share of all lines costs one partial row per
+    task); its text is then picked by an equi-join on ``(file, line_no)``. Taking the
+    text inside the aggregate would force a sort-based aggregate over every line.
     """
-    return lines.groupBy("file").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
+    firsts = lines.groupBy("file").agg(F.min("line_no").alias("header_no"))
+    return (
+        lines.withColumnRenamed("line_no", "header_no")
+        .join(firsts, ["file", "header_no"])
+        .select("file", "header_no", F.col("line").alias("header"))
     )
 
 
@@ -58,11 +63,12 @@ def stage_line_files(
     if header:
         headed = with_headers(lines).where(F.col("line_no") != F.col("header_no"))
         body = headed.select("file", chunk, F.col("line_no").alias("pos"), "line")
+        # one row per staged chunk: the header is the same for every line of a file
         chunk_headers = (
             headed.select("file", chunk, "header")
-            .groupBy("file", "chunk")
-            .agg(F.first("header").alias("line"))
-            .select("file", "chunk", F.lit(-1).cast("long").alias("pos"), "line")
+            .distinct()
+            .select("file", "chunk", F.lit(-1).cast("long").alias("pos"),
+                    F.col("header").alias("line"))
         )
         staged = body.unionByName(chunk_headers)
     else:
