@@ -16,7 +16,7 @@ def test_age_bands(spark):
 
 def test_codes_follow_frequency_then_value(spark):
     df = spark.createDataFrame([("z",), ("z",), ("q",), ("p",), (None,)], "sex string")
-    assert ml.fit_codes(df, "sex", "i").labels == ["z", "p", "q"]
+    assert ml.fit_codes(df, {"sex": "i"}).labelsArray[0] == ["z", "p", "q"]
 
 
 def test_auc_and_accuracy_on_known_scores(spark):

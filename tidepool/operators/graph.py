@@ -166,14 +166,21 @@ def rank_rounds(
     checkpoint_root(spark)
     lines = distinct_targets(adj)
     hot = hot_sources(lines, hot_source_lines).checkpoint(eager=True)
-    salted = salted_lines(lines, hot, salt_buckets)
-    salted = (salted.repartition(num_partitions, "src", "salt") if num_partitions
-              else salted.repartition("src", "salt")).persist()
+    salting = not hot.isEmpty()
+    if salting:
+        keyed, keys = salted_lines(lines, hot, salt_buckets), ["src", "salt"]
+    else:
+        keyed, keys = lines.select("src", "targets", "d"), ["src"]
+    keyed = (keyed.repartition(num_partitions, *keys) if num_partitions
+             else keyed.repartition(*keys)).persist()
     try:
         ranks = initial_ranks(adj).checkpoint(eager=True)
         yield 0, ranks
         for r in range(1, rounds + 1):
-            joined = salted.join(salted_ranks(ranks, hot, salt_buckets), ["src", "salt"])
+            if salting:
+                joined = keyed.join(salted_ranks(ranks, hot, salt_buckets), keys)
+            else:
+                joined = keyed.join(ranks.withColumnRenamed("node", "src"), keys)
             contrib = joined.select(F.explode("targets").alias("node"),
                                     (F.col("rank") / F.col("d")).alias("share"))
             ranks = _sum_shares(contrib)
@@ -181,7 +188,7 @@ def rank_rounds(
                 ranks = ranks.checkpoint(eager=True)
             yield r, ranks
     finally:
-        salted.unpersist()
+        keyed.unpersist()
 
 
 def pagerank(adj: DataFrame, rounds: int = 10, checkpoint_every: int = 3, **salting) -> DataFrame:

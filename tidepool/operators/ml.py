@@ -25,36 +25,43 @@ MAX_ITER = 1000
 TOL = 1e-10
 
 
-def fit_codes(df: DataFrame, column: str, output: str) -> StringIndexerModel:
-    """Codes for the non-NULL values of ``column``; unseen or NULL values are skipped."""
+def fit_codes(df: DataFrame, outputs: dict[str, str]) -> StringIndexerModel:
+    """Codes for the non-NULL values of each input column, fitted in one pass.
+
+    ``outputs`` maps each input column to its code column. Rows with an unseen or NULL
+    value in any coded column are skipped when the codes are applied.
+    """
     return StringIndexer(
-        inputCol=column, outputCol=output, handleInvalid="skip",
+        inputCols=list(outputs), outputCols=list(outputs.values()), handleInvalid="skip",
         stringOrderType="frequencyDesc",
     ).fit(df)
 
 
-def code_table(df: DataFrame, codes: dict[str, StringIndexerModel]) -> DataFrame:
-    """``column, value, frequency, idx`` for every coded value of every column.
+def code_table(df: DataFrame, codes: StringIndexerModel) -> DataFrame:
+    """``column, value, frequency, idx`` for every coded value of every coded column.
 
-    Frequencies are a distributed count; the value order comes from the fitted
-    indexers, whose label lists already live on the driver as part of the model.
+    Frequencies come from one distributed count over all coded columns at once; the
+    value order comes from the fitted indexer, whose label lists already live on the
+    driver as part of the model.
     """
     spark = df.sparkSession
-    schema = StructType([StructField("column", StringType()), StructField("value", StringType()),
-                         StructField("idx", DoubleType())])
-    tables = []
-    for column, model in codes.items():
-        labels = spark.createDataFrame(
-            [(column, v, float(i)) for i, v in enumerate(model.labels)], schema
-        )
-        freq = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
-            F.count(F.lit(1)).alias("frequency")
-        )
-        tables.append(labels.join(freq, "value").select("column", "value", "frequency", "idx"))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out.orderBy("column", "idx")
+    columns = codes.getInputCols()
+    labels = spark.createDataFrame(
+        [(c, v, float(i)) for c, values in zip(columns, codes.labelsArray)
+         for i, v in enumerate(values)],
+        "column string, value string, idx double",
+    )
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+        for c in columns
+    ]))
+    freq = (
+        df.select(pairs.alias("p")).select("p.column", "p.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value").agg(F.count(F.lit(1)).alias("frequency"))
+    )
+    return labels.join(freq, ["column", "value"]).select(
+        "column", "value", "frequency", "idx").orderBy("column", "idx")
 
 
 def bucketizer(splits: Sequence[float], column: str, output: str) -> Bucketizer:

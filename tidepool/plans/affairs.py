@@ -63,14 +63,13 @@ def usable(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
-def fit_codes(train: DataFrame) -> dict[str, object]:
+def fit_codes(train: DataFrame):
     """Gender and children codes from all training rows."""
-    return {"gender": ml.fit_codes(train, "gender", "gender_idx"),
-            "children": ml.fit_codes(train, "children", "children_idx")}
+    return ml.fit_codes(train, {"gender": "gender_idx", "children": "children_idx"})
 
 
 def _prep_stages(codes) -> list:
-    return [codes["gender"], codes["children"], ml.bucketizer(LABEL_SPLITS, "affairs", "label")]
+    return [codes, ml.bucketizer(LABEL_SPLITS, "affairs", "label")]
 
 
 def fit_model(train: DataFrame) -> PipelineModel:

@@ -46,17 +46,15 @@ def usable(df: DataFrame) -> DataFrame:
     )
 
 
-def fit_codes(train: DataFrame) -> dict[str, object]:
+def fit_codes(train: DataFrame):
     """Sex and diagnosis codes from all training rows."""
-    return {"sex": ml.fit_codes(train, "sex", "sex_idx"),
-            "pred": ml.fit_codes(train, "pred", "label")}
+    return ml.fit_codes(train, {"sex": "sex_idx", "pred": "label"})
 
 
 def fit_model(train: DataFrame) -> PipelineModel:
     """Codes from all training rows, then age bands, features and the model on usable rows."""
-    codes = fit_codes(train)
     stages = [
-        codes["sex"], codes["pred"],
+        fit_codes(train),
         ml.bucketizer(AGE_SPLITS, "age", "age_bucket"),
         ml.assembler(FEATURES),
         ml.logistic_regression(),
@@ -102,8 +100,7 @@ def heart_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of every usable record: ``[chol, age band, sex code]`` and the label."""
     train = load_table(spark, data_dir, "heart_training")
     test = load_table(spark, data_dir, "heart_testing")
-    codes = fit_codes(train)
-    stages = [codes["sex"], codes["pred"], ml.bucketizer(AGE_SPLITS, "age", "age_bucket")]
+    stages = [fit_codes(train), ml.bucketizer(AGE_SPLITS, "age", "age_bucket")]
     prep = PipelineModel(stages=stages)
     parts = [
         prep.transform(usable(df)).select(
