@@ -47,13 +47,18 @@ def _write_wave(rows: DataFrame, path: str, n_files: int, first: bool) -> None:
     rows.repartition(n_files).write.mode(mode).parquet(path)
 
 
+def _wave_sizes(n_files: int, waves: int) -> list[int]:
+    """``n_files`` split as evenly as possible over ``waves`` (earlier waves get extras)."""
+    return [n_files // waves + (1 if w < n_files % waves else 0) for w in range(waves)]
+
+
 def shuffled_waves(tweets: DataFrame, path: str, waves: int, n_files: int) -> list:
     """Waves of files with rows dealt by a hash: each file spans the whole time range."""
     rows = _tag_rows(tweets)
     wave_of = F.pmod(F.xxhash64("tweet_id", "created_at", "hashtags"), F.lit(waves))
-    per_wave = max(1, n_files // waves)
+    sizes = _wave_sizes(n_files, waves)
     return [
-        (lambda w=w: _write_wave(rows.where(wave_of == w), path, per_wave, w == 0))
+        (lambda w=w: _write_wave(rows.where(wave_of == w), path, max(1, sizes[w]), w == 0))
         for w in range(waves)
     ]
 
@@ -80,18 +85,25 @@ def arrival_slices(tweets: DataFrame, n_files: int) -> DataFrame:
     )
 
 
-def arrival_waves(rows: DataFrame, path: str, waves: int, n_files: int) -> list:
-    """Waves of files in arrival order, one file per arrival slice.
+def arrival_waves(
+    rows: DataFrame, path: str, waves: int, n_slices: int, files_per_slice: int = 1
+) -> list:
+    """Waves of files in arrival order: each wave brings the next arrival slices.
 
-    Within a wave the files are written one after another, so their modification times -
-    the order in which a file stream takes new files - follow the arrival order.
+    Within a wave the slices are written one after another, so their modification times
+    - the order in which a file stream takes new files - follow the arrival order. A
+    slice may be written as several files (by parallel tasks), which then share one
+    arrival range.
     """
-    per_wave = max(1, -(-n_files // waves))
+    bounds = [0]
+    for size in _wave_sizes(n_slices, waves):
+        bounds.append(bounds[-1] + size)
 
     def wave(w: int):
         def arrive():
-            for k in range(w * per_wave, min(n_files, (w + 1) * per_wave)):
-                part = rows.where(F.col("_slice") == k).drop("_slice").coalesce(1)
+            for k in range(bounds[w], bounds[w + 1]):
+                part = rows.where(F.col("_slice") == k).drop("_slice")
+                part = part.coalesce(1) if files_per_slice == 1 else part.repartition(files_per_slice)
                 part.write.mode("overwrite" if k == 0 else "append").parquet(path)
         return arrive
 
