@@ -16,21 +16,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a fresh local folder, since there every task runs on this machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a shared folder; jobs stage files and "
+                    "checkpoint iterative plans there"
+                )
+            root = tempfile.mkdtemp(prefix="tidepool-")
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder; jobs stage files and "
-                "checkpoint iterative plans there"
-            )
-        root = tempfile.mkdtemp(prefix="tidepool-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/tidepool/{job}/{uuid.uuid4().hex}"
