@@ -82,3 +82,13 @@ def test_tag_shards_round_trip(spark, sf001, tmp_path):
     # writing again replaces the folder rather than adding to it
     T.tag_shard_write(spark, sf001, path=path)
     assert len(T.shard_size_report(spark, sf001, path=path).collect()) == 10
+
+
+def test_staged_shards_read_under_the_full_feed_schema(spark, sf001, tmp_path):
+    path = str(tmp_path / "shards")
+    T.tag_shard_write(spark, sf001, path=path)
+    feed_schema = T.load_table(spark, sf001, "tweets").schema
+    wide = spark.read.schema(feed_schema).parquet(path)
+    assert wide.columns == feed_schema.fieldNames()
+    assert wide.where(F.col("lang").isNotNull() | F.col("likes").isNotNull()).count() == 0
+    assert wide.where(F.col("hashtags").isNull()).count() == 0
