@@ -1,4 +1,4 @@
-"""Join and ordering helpers."""
+"""Join helpers: broadcasting a side only after its size is checked."""
 
 from __future__ import annotations
 
