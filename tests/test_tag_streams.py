@@ -80,3 +80,18 @@ def test_append_on_time_ordered_feed_equals_closed_batch_windows(spark, sf001, t
     expected = [r for r in T.tag_window_counts(spark, data_dir).collect() if r.window_end <= closed]
     assert len(got) > 0
     assert_same_rows(got, expected)
+
+
+def test_arrival_slices_follow_stored_order(spark, tmp_path):
+    rows = [(i, dt.datetime(2026, 6, 8) + dt.timedelta(minutes=(37 * i) % 500), "a,b")
+            for i in range(200)]
+    data_dir = _feed(spark, tmp_path, rows)
+    tweets = T.load_table(spark, data_dir, "tweets")
+    sliced = S.arrival_slices(tweets, 5).collect()
+    assert len(sliced) == 400
+    by_id = {}
+    for r in sliced:
+        by_id.setdefault(r.tweet_id, set()).add(r._slice)
+    assert all(len(v) == 1 for v in by_id.values())
+    order = [next(iter(by_id[i])) for i in range(200)]
+    assert order == sorted(order) and set(order) == {0, 1, 2, 3, 4}
