@@ -190,3 +190,19 @@ def test_export_matches_result_sql(spark, request, folder, tmp_path):
                      duck(X.TWEET_CSV_PERMISSIVE_SQL, data_dir))
     assert_same_rows(X.tweet_csv_ingest(spark, data_dir, str(tmp_path / "i")).collect(),
                      duck(X.TWEET_CSV_INGEST_SQL, data_dir))
+
+
+def test_native_drop_malformed_depends_on_projection(spark, tmp_path):
+    from tidepool.sources.csv import read_csv_files, read_csv_files_native
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    schema = StructType([StructField("k", LongType()), StructField("v", StringType()),
+                         StructField("n", LongType())])
+    path = tmp_path / "q"
+    path.mkdir()
+    # three of the four records are malformed: a bad number, too few and too many fields
+    (path / "part.csv").write_text("k,v,n\n1,p,2\n2,q,bad\n3,r\n4,s,5,6\n")
+    native = read_csv_files_native(spark, str(path), schema)
+    assert len(native.select("k", "v").collect()) > len(native.collect())
+    strict = read_csv_files(spark, str(path), schema, drop_malformed=True)
+    assert [r.k for r in strict.collect()] == [1]
+    assert [r.k for r in strict.select("k").collect()] == [1]

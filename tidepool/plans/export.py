@@ -62,7 +62,8 @@ def ingest_export(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame
     on the columns a later query selects.
     """
     staged = stage_line_files(lines, f"{work}/staged")
-    rows = read_csv_files(spark, staged, FEED_SCHEMA, drop_malformed=True)
+    # every column is written, so the write itself parses them all
+    rows = read_csv_files(spark, staged, FEED_SCHEMA, drop_malformed=True, materialize=False)
     rows.write.mode("overwrite").parquet(f"{work}/typed")
     return spark.read.parquet(f"{work}/typed")
 

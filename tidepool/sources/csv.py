@@ -8,8 +8,9 @@ Two equivalent routes are offered:
 
 Both keep a corrupt-record column while parsing and filter on it when records must be
 dropped. Spark's own ``DROPMALFORMED`` mode only checks the columns a query happens to
-select, so the same file can give different rows under different projections; filtering
-on the corrupt-record column checks every declared field every time.
+select, so the same file can give different rows under different projections. The
+per-line route checks every declared field whatever is selected; the file route
+materialises its kept rows for the same reason.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidepool.session import checkpoint_root
+
 CORRUPT = "_corrupt_record"
 
 # How the exported timestamps are written; they are read as UTC.
@@ -64,19 +67,27 @@ def parse_csv_lines(
 
 
 def read_csv_files(
-    spark: SparkSession, path: str, schema: StructType, drop_malformed: bool, **options: str
+    spark: SparkSession, path: str, schema: StructType, drop_malformed: bool,
+    materialize: bool = True, **options: str,
 ) -> DataFrame:
     """Read CSV files with a header line each, under ``schema`` bound by position.
 
-    The first line of every file is its header. All declared columns are parsed (the
-    corrupt-record column is computed from all of them) before malformed records are
-    filtered, so the kept rows do not depend on a later projection.
+    The first line of every file is its header. With ``drop_malformed`` a record is kept
+    only when all declared columns parse. The CSV reader parses only the columns a query
+    needs, so a later narrower projection would no longer see a bad value in a column it
+    does not select; the kept rows are therefore checkpointed (all columns parsed) to
+    the session's checkpoint folder. A caller that immediately writes every column
+    itself can pass ``materialize=False``.
     """
     opts = csv_options(header="true", recursiveFileLookup="true", **options)
     df = spark.read.options(**opts).schema(_with_corrupt(schema)).csv(path)
     if drop_malformed:
         df = df.where(F.col(CORRUPT).isNull())
-    return df.select(*[f.name for f in schema.fields])
+    df = df.select(*[f.name for f in schema.fields])
+    if drop_malformed and materialize:
+        checkpoint_root(spark)
+        df = df.checkpoint(eager=True)
+    return df
 
 
 def string_schema(names: list[str]) -> StructType:
@@ -95,3 +106,18 @@ def read_csv_with_header(
             "inferSchema": "true" if infer_types else "false"}
     opts.update(options)
     return spark.read.options(**opts).csv(path)
+
+
+def read_csv_files_native(
+    spark: SparkSession, path: str, schema: StructType, **options: str
+) -> DataFrame:
+    """Spark's own ``DROPMALFORMED`` read, for comparison with ``read_csv_files``.
+
+    Spark checks only the columns a query selects, so the rows kept can change with the
+    projection (selecting fewer columns keeps more rows); ``read_csv_files`` checks all
+    declared columns every time.
+    """
+    opts = csv_options(header="true", recursiveFileLookup="true", mode="DROPMALFORMED",
+                       **options)
+    opts.pop("columnNameOfCorruptRecord")
+    return spark.read.options(**opts).schema(schema).csv(path)
