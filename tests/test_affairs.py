@@ -61,6 +61,8 @@ def test_stream_evaluation_matches_batch(spark, sf001, tmp_path):
     assert res["test"].n == feats.where(F.col("split") == "test").count()
     streamed = S.affairs_stream_score(spark, sf001, str(tmp_path / "s"))
     assert streamed.count() == res["test"].n
+    counted = spark.sql(f"SELECT count(id) AS n FROM {S.SCORES_VIEW}").first().n
+    assert counted == res["test"].n
     probs = [r.probability for r in streamed.collect()]
     assert all(0.0 < p < 1.0 for p in probs)
 

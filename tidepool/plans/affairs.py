@@ -169,13 +169,20 @@ def affairs_test_shard_write(
     return read_test_files(spark, path)
 
 
+SCORES_VIEW = "affairs_test_scores"
+
+
 def score_test_stream(spark: SparkSession, model: PipelineModel, incoming: str, work: str) -> DataFrame:
-    """Score the staged held-out files as a stream, one file per trigger, appending once."""
+    """Score the staged held-out files as a stream, one file per trigger, appending once.
+
+    The result table is also registered under the SQL name ``affairs_test_scores``.
+    """
     stream = file_stream(spark, incoming, "csv", SURVEY_SCHEMA, 1, header="true")
     scored = ml.score(model, usable(stream)).select("id", "label", "probability", "prediction")
     drain(scored.writeStream.format("parquet").outputMode("append")
           .option("path", f"{work}/scored").option("checkpointLocation", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/scored")
+    spark.read.parquet(f"{work}/scored").createOrReplaceTempView(SCORES_VIEW)
+    return spark.table(SCORES_VIEW)
 
 
 def affairs_stream_score(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
