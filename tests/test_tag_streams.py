@@ -95,3 +95,14 @@ def test_arrival_slices_follow_stored_order(spark, tmp_path):
     assert all(len(v) == 1 for v in by_id.values())
     order = [next(iter(by_id[i])) for i in range(200)]
     assert order == sorted(order) and set(order) == {0, 1, 2, 3, 4}
+
+
+def test_state_partitions_are_set_for_the_stream_only(spark, sf001, tmp_path):
+    import json
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    work = tmp_path / "w"
+    S.trending_tags_stream_update(spark, sf001, str(work), state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    first_offsets = (work / "checkpoint" / "offsets" / "0").read_text().splitlines()
+    metadata = json.loads(first_offsets[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"

@@ -121,7 +121,7 @@ def _windowed(spark: SparkSession, watched: str, schema, more_than: int | None)
 
 def trending_tags_stream(
     spark: SparkSession, data_dir: str, work: str | None = None, waves: int = 2,
-    more_than: int = TREND_THRESHOLD,
+    more_than: int = TREND_THRESHOLD, state_partitions: int | None = None,
 ) -> DataFrame:
     """Trending tags kept current as tag files arrive; the final table equals the batch one.
 
@@ -140,7 +140,8 @@ def trending_tags_stream(
         return (counts.writeStream.outputMode("complete").foreachBatch(publish)
                 .option("checkpointLocation", f"{work}/checkpoint"))
 
-    run_with_arrivals(shuffled_waves(tweets, f"{work}/watched", waves, FILES), writer)
+    run_with_arrivals(shuffled_waves(tweets, f"{work}/watched", waves, FILES), writer,
+                      spark, state_partitions)
     spark.read.parquet(result).createOrReplaceTempView(RESULT_VIEW)
     return spark.sql(
         f"SELECT window_start, window_end, tag, n FROM {RESULT_VIEW} "
@@ -150,7 +151,7 @@ def trending_tags_stream(
 
 def trending_tags_stream_append(
     spark: SparkSession, data_dir: str, work: str | None = None, waves: int = 2,
-    n_files: int = FILES,
+    n_files: int = FILES, state_partitions: int | None = None,
 ) -> DataFrame:
     """Window counts emitted once each, after the 24-hour bound passes the window's end."""
     work = work or scratch_path(spark, "trending_append")
@@ -164,7 +165,8 @@ def trending_tags_stream_append(
 
     rows = arrival_slices(tweets, n_files).persist()
     try:
-        run_with_arrivals(arrival_waves(rows, f"{work}/watched", waves, n_files), writer)
+        run_with_arrivals(arrival_waves(rows, f"{work}/watched", waves, n_files), writer,
+                          spark, state_partitions)
     finally:
         rows.unpersist()
     return spark.read.parquet(f"{work}/result").orderBy("window_start", "n", "tag")
@@ -180,7 +182,7 @@ def latest_per_key(updates: DataFrame) -> DataFrame:
 
 def trending_tags_stream_update(
     spark: SparkSession, data_dir: str, work: str | None = None, waves: int = 2,
-    n_files: int = FILES,
+    n_files: int = FILES, state_partitions: int | None = None,
 ) -> DataFrame:
     """Window counts upserted into a table keyed by window and tag, trigger by trigger.
 
@@ -204,7 +206,8 @@ def trending_tags_stream_update(
 
     rows = arrival_slices(tweets, n_files).persist()
     try:
-        run_with_arrivals(arrival_waves(rows, f"{work}/watched", waves, n_files), writer)
+        run_with_arrivals(arrival_waves(rows, f"{work}/watched", waves, n_files), writer,
+                          spark, state_partitions)
     finally:
         rows.unpersist()
     updates = spark.read.option("recursiveFileLookup", "true").parquet(log)

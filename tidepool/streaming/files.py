@@ -10,6 +10,7 @@ from its checkpoint, and picks up exactly the files it has not yet processed.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,9 +36,33 @@ def file_stream(
     )
 
 
-def drain(writer: DataStreamWriter) -> StreamingQuery:
-    """Start ``writer`` on everything available now and wait until it is processed."""
-    query = writer.trigger(availableNow=True).start()
+@contextmanager
+def _shuffle_partitions(spark: SparkSession | None, n: int | None):
+    if spark is None or n is None:
+        yield
+        return
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def drain(
+    writer: DataStreamWriter, spark: SparkSession | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start ``writer`` on everything available now and wait until it is processed.
+
+    ``state_partitions`` sets how many partitions a stateful query keeps its state in.
+    Spark fixes that number from the session's shuffle partitions when the query first
+    starts (later restarts read it from the checkpoint), so the setting is applied only
+    around ``start()`` - the query copies the session's settings then - and the
+    session's own value is restored at once.
+    """
+    with _shuffle_partitions(spark, state_partitions):
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -46,7 +71,8 @@ def drain(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def run_with_arrivals(
-    waves: Sequence[Callable[[], None]], make_writer: Callable[[], DataStreamWriter]
+    waves: Sequence[Callable[[], None]], make_writer: Callable[[], DataStreamWriter],
+    spark: SparkSession | None = None, state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """For each wave: let its files arrive, then (re)start the query and drain it.
 
@@ -57,5 +83,5 @@ def run_with_arrivals(
     runs = []
     for arrive in waves:
         arrive()
-        runs.append(drain(make_writer()))
+        runs.append(drain(make_writer(), spark, state_partitions))
     return runs
