@@ -117,3 +117,15 @@ def test_register_load_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(P.people_csv_load(spark, data_dir).collect(),
                      duck(P.PEOPLE_CSV_LOAD_SQL, data_dir))
+
+
+def test_register_binds_fields_by_each_files_header(spark):
+    rows = [("a.csv", 1, "playerID,nameFirst,nameLast,birthCountry,birthState,height"),
+            ("a.csv", 2, "p1,Ann,Lee,USA,CO,70"),
+            ("b.csv", 1, "height,birthState,birthCountry,nameLast,nameFirst,playerID,extra"),
+            ("b.csv", 2, "72,CA,USA,Ng,Di,p2,x"),
+            ("b.csv", 3, "73,TX")]
+    df = spark.createDataFrame(rows, "file string, line_no long, line string")
+    got = sorted((tuple(r) for r in P.load_register(df).collect()), key=lambda t: t[5])
+    assert got == [("p1", "Ann", "Lee", "USA", "CO", 70), ("p2", "Di", "Ng", "USA", "CA", 72),
+                   (None, None, None, None, "TX", 73)]

@@ -118,34 +118,54 @@ def cohort_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 REGISTER_COLUMNS = ["playerID", "nameFirst", "nameLast", "birthCountry", "birthState", "height"]
 
 
-def register_field_names(lines: DataFrame) -> list[str]:
-    """Field names from the register's header line.
+def _header_names(header: str) -> list[str]:
+    return [name.strip('"') for name in header.split(",")]
 
-    Files are expected to share one header; the distinct header texts (one per file at
-    most) are the only thing brought to the driver.
+
+def header_positions(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
+    """``(header, <column>...)`` positions of each wanted column under each distinct header,
+    and the widest header's field count.
+
+    Only the distinct header texts (one per file at most, normally one in all) come to
+    the driver; the result is a table with one row per distinct header, so it is
+    broadcast with a known bound. A column missing from a header gets position NULL.
     """
+    spark = lines.sparkSession
     headers = [r.header for r in file_headers(lines).select("header").distinct().collect()]
-    if len(headers) != 1:
-        raise ValueError(f"register files disagree on their header: {headers!r}")
-    return [name.strip('"') for name in headers[0].split(",")]
+    rows = []
+    for header in headers:
+        names = _header_names(header)
+        rows.append([header] + [names.index(c) if c in names else None for c in columns])
+    schema = "header string, " + ", ".join(f"`{c}` int" for c in columns)
+    return spark.createDataFrame(rows, schema), max(len(_header_names(h)) for h in headers)
 
 
 def load_register(lines: DataFrame) -> DataFrame:
-    """The register read as real CSV: quotes honoured, fields named by the header.
+    """The register read as real CSV: quotes honoured, fields bound by their file's header.
 
-    Header and blank lines are not records; empty fields are NULL; values are not
-    trimmed; ``height`` is a bigint, NULL unless it is an integer.
+    Header and blank lines are not records; missing trailing fields and empty fields are
+    NULL; extra fields are ignored; values are not trimmed; ``height`` is a bigint, NULL
+    unless it is an integer. Each line is parsed once under generic field names, and the
+    wanted fields are picked by the positions its own file's header gives them.
     """
-    names = register_field_names(lines)
+    positions, width = header_positions(lines, REGISTER_COLUMNS)
     records = with_headers(lines).where(
         (F.col("line") != F.col("header")) & ~is_blank("line")
     )
+    generic = [f"_c{i}" for i in range(width)]
     parsed = parse_csv_lines(
-        records, string_schema(names), drop_malformed=False, ignoreLeadingWhiteSpace="false"
+        records, string_schema(generic), drop_malformed=False, keep=("header",),
+        ignoreLeadingWhiteSpace="false",
     )
-    height = F.when(F.col("height").rlike("^[+-]?[0-9]+$"), F.col("height").try_cast("long"))
-    return parsed.select(
-        *[F.col(c) for c in REGISTER_COLUMNS if c != "height"], height.alias("height"),
+    fields = parsed.select(
+        "header", F.array(*[F.col(c) for c in generic]).alias("_fields")
+    ).join(F.broadcast(positions), "header")
+    picked = {c: F.get(F.col("_fields"), F.col(f"`{c}`")) for c in REGISTER_COLUMNS}
+    height = picked["height"]
+    height = F.when(height.rlike("^[+-]?[0-9]+$"), height.try_cast("long"))
+    return fields.select(
+        *[picked[c].alias(c) for c in REGISTER_COLUMNS if c != "height"],
+        height.alias("height"),
     )
 
 
