@@ -165,7 +165,14 @@ def rank_rounds(
     spark = adj.sparkSession
     checkpoint_root(spark)
     lines = distinct_targets(adj)
-    hot = hot_sources(lines, hot_source_lines).checkpoint(eager=True)
+    # one pass over the lines gives both the N sources of round 0 and the hot sources
+    per_source = (
+        adj.groupBy("src")
+        .agg(F.sum(F.when(F.size("targets") > 0, 1).otherwise(0)).cast("long").alias("_lines"))
+        .checkpoint(eager=True)
+    )
+    n_sources = per_source.count()
+    hot = per_source.where(F.col("_lines") > hot_source_lines).select("src")
     salting = not hot.isEmpty()
     if salting:
         keyed, keys = salted_lines(lines, hot, salt_buckets), ["src", "salt"]
@@ -174,7 +181,8 @@ def rank_rounds(
     keyed = (keyed.repartition(num_partitions, *keys) if num_partitions
              else keyed.repartition(*keys)).persist()
     try:
-        ranks = initial_ranks(adj).checkpoint(eager=True)
+        ranks = per_source.select(
+            F.col("src").alias("node"), (F.lit(1.0) / F.lit(float(n_sources))).alias("rank"))
         yield 0, ranks
         for r in range(1, rounds + 1):
             if salting:
