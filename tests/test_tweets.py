@@ -92,3 +92,12 @@ def test_staged_shards_read_under_the_full_feed_schema(spark, sf001, tmp_path):
     assert wide.columns == feed_schema.fieldNames()
     assert wide.where(F.col("lang").isNotNull() | F.col("likes").isNotNull()).count() == 0
     assert wide.where(F.col("hashtags").isNull()).count() == 0
+
+
+def test_daily_windows_split_at_utc_midnight(spark):
+    rows = [(1, dt.datetime(2026, 6, 8, 23, 59, 59), "a"), (2, dt.datetime(2026, 6, 9, 0, 0, 0), "a"),
+            (3, dt.datetime(2026, 6, 9, 0, 0, 0), "a")]
+    counts = T.tag_counts_per_window(_tags(spark, rows), T.DAY, None).collect()
+    got = sorted((r.window_start, r.window_end, r.n) for r in counts)
+    assert got == [(dt.datetime(2026, 6, 8), dt.datetime(2026, 6, 9), 1),
+                   (dt.datetime(2026, 6, 9), dt.datetime(2026, 6, 10), 2)]
