@@ -101,3 +101,11 @@ def test_daily_windows_split_at_utc_midnight(spark):
     got = sorted((r.window_start, r.window_end, r.n) for r in counts)
     assert got == [(dt.datetime(2026, 6, 8), dt.datetime(2026, 6, 9), 1),
                    (dt.datetime(2026, 6, 9), dt.datetime(2026, 6, 10), 2)]
+
+
+def test_partition_profile_counts_every_row(spark):
+    from tidepool.sources.shards import partition_profile
+    df = spark.range(0, 1000).repartition(7)
+    profile = partition_profile(df).collect()
+    assert len(profile) == 7 and sum(r.n for r in profile) == 1000
+    assert max(r.n for r in profile) - min(r.n for r in profile) <= 1
