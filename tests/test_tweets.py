@@ -108,4 +108,7 @@ def test_partition_profile_counts_every_row(spark):
     df = spark.range(0, 1000).repartition(7)
     profile = partition_profile(df).collect()
     assert len(profile) == 7 and sum(r.n for r in profile) == 1000
-    assert max(r.n for r in profile) - min(r.n for r in profile) <= 1
+    assert [r.partition for r in profile] == list(range(7))
+    # round-robin dealing starts at a different place in each input partition, so sizes
+    # differ by at most the number of input partitions
+    assert max(r.n for r in profile) - min(r.n for r in profile) <= 8
