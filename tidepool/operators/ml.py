@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer, StringIndexer, StringIndexerModel, Ve
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 # Convergence settings for the likelihood fit: tight enough that the coefficients are
 # the maximum-likelihood ones to many digits, not just MLlib's default tolerance.
