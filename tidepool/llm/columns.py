@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.relational import broadcast_if_bounded
 from tidepool.session import scratch_path
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -35,3 +36,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = scratch_path(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def document_key(id_column: str = "doc_id", text: str = "text") -> Column:
+    """What names a document: its id with a hash of its text, as ids may repeat or be NULL."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose document key isn't in the column ``doc`` of ``dropped``."""
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc"))
+    return rows.join(broadcast_if_bounded(dropped.select("doc")), "doc", "left_anti").select("row.*")

@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.columns import stored
+from tidepool.llm.columns import document_key, stored, without
 from tidepool.operators.relational import broadcast_if_bounded
 from tidepool.sources.tables import load_table
 
@@ -29,11 +29,6 @@ def terms(text: Column) -> Column:
     return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def document_key(id_column: str = "doc_id", text: str = "text") -> Column:
-    """What names a document: its id with a hash of its text, as ids may repeat or be NULL."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
-
-
 def item_terms(items: DataFrame) -> DataFrame:
     """Rows ``item, item_id, n, q, term``: every word of every item with its position."""
     return items.select(
@@ -174,6 +169,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that aren't contaminated, with the columns they came with."""
     items = load_table(spark, data_dir, "benchmark", ["item_id", "text"])
-    bad = contamination(docs.select("doc_id", "text"), items).where("contaminated")
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc"))
-    return rows.join(bad.select("doc"), "doc", "left_anti").select("row.*")
+    found = stored(contamination(docs.select("doc_id", "text"), items), "decontamination-found")
+    return without(docs, found.where("contaminated"))
