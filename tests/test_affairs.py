@@ -75,3 +75,12 @@ def test_test_files_round_trip(spark, odd, tmp_path):
     survey = S.with_split(S.load_table(spark, odd, "affairs_survey"))
     expected = survey.where(F.col("split") == "test").drop("split")
     assert_same_rows(back.collect(), expected.collect())
+
+
+def test_staged_text_comes_back_unchanged(spark, tmp_path):
+    rows = [(i, 0, g, 30.5, 1.0, "yes", 1, 2, 3, 4, "test") for i, g in
+            enumerate(["", None, " padded ", 'has "quotes", and', "back\\", "\\\\N"])]
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.SURVEY_SCHEMA) + ", split string"
+    S.stage_test_files(spark.createDataFrame(rows, columns), str(tmp_path / "t"), 2)
+    back = {r.id: r.gender for r in S.read_test_files(spark, str(tmp_path / "t")).collect()}
+    assert back == {r[0]: r[2] for r in rows}

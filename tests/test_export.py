@@ -206,3 +206,32 @@ def test_native_drop_malformed_depends_on_projection(spark, tmp_path):
     strict = read_csv_files(spark, str(path), schema, drop_malformed=True)
     assert [r.k for r in strict.collect()] == [1]
     assert [r.k for r in strict.select("k").collect()] == [1]
+
+
+def test_doubled_quotes_and_backslashes(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from tidepool.sources import csv as C
+
+    schema = StructType().add("a", "long").add("b", "string").add("c", "string")
+    lines = ['1,"said ""hi"", ok",x', '2,"ends \\",y', '3,"",z', '4,"""q""",w']
+    want = [(1, 'said "hi", ok', "x"), (2, "ends \\", "y"), (3, None, "z"), (4, '"q"', "w")]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    for strict in (True, False):
+        got = C.parse_csv_lines(rows, schema, drop_malformed=strict).collect()
+        assert [(r.a, r.b or None, r.c) for r in got] == want
+    (tmp_path / "x.csv").write_text("\n".join(["a,b,c", *lines]) + "\n")
+    for df in (C.read_csv_files(spark, str(tmp_path), schema, drop_malformed=True),
+               C.read_csv_with_header(spark, str(tmp_path), infer_types=True)):
+        assert sorted((r.a, r.b or None, r.c) for r in df.collect()) == want
+
+
+def test_one_staged_file_for_each_input_file(spark, tmp_path):
+    from tidepool.sources.lines import stage_line_files
+
+    lines = spark.range(2_000_001).selectExpr("'f' file", "id + 1 AS line_no", "CAST(id AS string) line")
+    path = stage_line_files(lines, str(tmp_path / "s"))
+    (file,) = (tmp_path / "s").rglob("part-*")
+    with open(file) as text:
+        assert [next(text) for _ in range(3)] == ["0\n", "1\n", "2\n"]
+    assert spark.read.option("recursiveFileLookup", "true").text(path).count() == 2_000_001

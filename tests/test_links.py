@@ -78,7 +78,8 @@ def test_ordered_reports(spark, sf001):
     ranked = L.ranked_pages(spark, sf001).collect()
     assert ranked == sorted(ranked, key=lambda r: (-r.rank, r.node))
     top = L.top_ranked_pages(spark, sf001).collect()
-    assert [(r.node, r.rank) for r in top] == [(r.node, r.rank) for r in ranked[:10]]
+    # Both add up the same shares, but not always in the same order.
+    assert_same_rows([(r.node, r.rank) for r in top], [tuple(r) for r in ranked[:10]], ordered=True, places=15)
     report = L.backlink_report(spark, sf001).collect()
     assert [r.target for r in report] == sorted(r.target for r in report)
     assert L.first_backlink_targets(spark, sf001).collect() == report[:10]

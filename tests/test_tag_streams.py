@@ -72,7 +72,8 @@ def test_append_on_time_ordered_feed_equals_closed_batch_windows(spark, sf001, t
     from pyspark.sql import functions as F
     data_dir = str(tmp_path / "data")
     feed = T.load_table(spark, sf001, "tweets").where(F.col("created_at").isNotNull())
-    feed.orderBy("created_at").coalesce(1).write.parquet(f"{data_dir}/tweets.parquet")
+    feed.orderBy("created_at").coalesce(1).withColumn(
+        "tweet_id", F.monotonically_increasing_id()).write.parquet(f"{data_dir}/tweets.parquet")
     got = S.trending_tags_stream_append(spark, data_dir, str(tmp_path / "w"), waves=2,
                                         n_files=6).collect()
     latest = feed.agg(F.max("created_at")).first()[0]
@@ -82,6 +83,19 @@ def test_append_on_time_ordered_feed_equals_closed_batch_windows(spark, sf001, t
     assert_same_rows(got, expected)
 
 
+def test_a_small_early_file_and_a_large_late_one(spark, tmp_path):
+    start, path = dt.datetime(2026, 6, 8), str(tmp_path / "data" / "tweets.parquet")
+    early = [(i, start + dt.timedelta(seconds=i), "early") for i in range(200)]
+    late = [(i, start + dt.timedelta(days=3, seconds=i), f"late{i}") for i in range(200, 3000)]
+    # Delivered last, but posted in the first hour: truly late.
+    late += [(4000 + i, start + dt.timedelta(seconds=i), "early") for i in range(50)]
+    for rows in (early, late):
+        df = spark.createDataFrame(rows, "tweet_id long, created_at timestamp, hashtags string")
+        df.coalesce(1).write.mode("append").parquet(path)
+    got = S.trending_tags_stream_append(spark, str(tmp_path / "data"), str(tmp_path / "w"), n_files=6).collect()
+    assert {r.n for r in got if r.tag == "early"} == {200}
+
+
 def test_arrival_slices_follow_stored_order(spark, tmp_path):
     rows = [(i, dt.datetime(2026, 6, 8) + dt.timedelta(minutes=(37 * i) % 500), "a,b")
             for i in range(200)]

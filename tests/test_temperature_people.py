@@ -129,3 +129,32 @@ def test_register_binds_fields_by_each_files_header(spark):
     got = sorted((tuple(r) for r in P.load_register(df).collect()), key=lambda t: t[5])
     assert got == [("p1", "Ann", "Lee", "USA", "CO", 70), ("p2", "Di", "Ng", "USA", "CA", 72),
                    (None, None, None, None, "TX", 73)]
+
+
+def test_large_primes(spark):
+    primes = [2, 37, 41, 1681 - 12, 2**31 - 1, 2**61 - 1, 9223372036854775783, 4611686018427387847]
+    others = [-7, 0, 1, 1681, 3215031751, 3825123056546413051, (2**31 - 1) ** 2, 2**62, 2**63 - 1, 25326001]
+    rows = spark.createDataFrame([(n,) for n in [*primes, *others, None]], "n long")
+    got = {r.n: r.p for r in rows.select("n", is_prime("n").alias("p")).collect()}
+    assert got == {n: True for n in primes} | {n: False for n in others} | {None: None}
+
+
+def test_prime_count_of_orders(spark, sf001):
+    from tidepool.plans.orders import prime_count
+
+    assert prime_count(spark, sf001).first().n == 1754
+
+
+def test_an_empty_register(spark):
+    assert P.load_register(spark.createDataFrame([], "file string, line_no long, line string")).count() == 0
+
+
+def test_no_line_is_shuffled_for_its_header(spark, sf001):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = P.people_hand_parse(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert not [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "line#" in x]
+    assert "SortMergeJoin" not in plan

@@ -12,14 +12,46 @@ def fahrenheit_to_celsius(c: Column | str) -> Column:
     return (f - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)
 
 
+#: Enough bases for a Miller-Rabin test to be exact for every 64-bit number.
+BASES = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
+
+
 def is_prime(c: Column | str) -> Column:
-    """True when the integer value is prime (1, 0 and negatives are not).
+    """True when the integer value is prime (1, 0 and negatives are not); NULL stays NULL.
 
-    Trial division by every ``d`` in ``2..floor(sqrt(n))`` as a higher-order
-    ``exists`` over ``sequence``; values below 4 are decided directly, because
-    ``sequence(2, 1)`` would count down rather than come out empty.
+    Division by small primes settles most values. The others take a Miller-Rabin test with
+    fixed bases, exact for 64 bits: a fixed number of steps, however large the value. The
+    products of two remainders need up to 126 bits, which 38 decimal digits just hold.
     """
-    n = (F.col(c) if isinstance(c, str) else c).cast("long")
-    root = F.floor(F.sqrt(n.cast("double"))).cast("long")
-    has_divisor = F.exists(F.sequence(F.lit(2).cast("long"), root), lambda d: n % d == 0)
-    return F.when(n < 2, F.lit(False)).when(n < 4, F.lit(True)).otherwise(~has_divisor)
+    value = (F.col(c) if isinstance(c, str) else c).cast("long")
+    n = value.cast("decimal(38,0)")
+    small = F.lit(False)
+    divisible = F.lit(False)
+    for p in BASES:
+        small, divisible = small | (value == p), divisible | (value % p == 0)
+
+    def passes(base: Column) -> Column:
+        one = F.lit(1).cast("decimal(38,0)")
+
+        def step(state: Column, bit: Column) -> Column:
+            x = state["x"]
+            square = ((x * x) % n).cast("decimal(38,0)")
+            grown = ((square * base) % n).cast("decimal(38,0)")
+            odd = F.getbit(value - 1, bit) == 1
+            # In a prime's field only 1 and -1 have the square 1.
+            return F.struct(
+                F.when(odd, grown).otherwise(square).alias("x"),
+                (state["ok"] & ((square != 1) | (x == 1) | (x == n - 1))).alias("ok"),
+            )
+
+        return F.aggregate(
+            F.sequence(F.lit(62), F.lit(0), F.lit(-1)),
+            F.struct(one.alias("x"), F.lit(True).alias("ok")), step,
+            lambda state: state["ok"] & (state["x"] == 1),
+        )
+
+    bases = F.array(*(F.lit(b).cast("decimal(38,0)") for b in BASES))
+    return (
+        F.when(value < 2, False).when(small, True).when(divisible, False)
+        .when(value < 41 * 41, True).when(value.isNotNull(), F.forall(bases, passes))
+    )

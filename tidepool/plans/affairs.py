@@ -17,6 +17,7 @@ from pyspark.sql.types import FloatType, LongType, StringType, StructField, Stru
 from tidepool.functions.hashing import hash_percent
 from tidepool.operators import ml
 from tidepool.session import scratch_path
+from tidepool.sources.csv import ROUND_TRIP
 from tidepool.sources.shards import write_shards
 from tidepool.sources.tables import load_table
 from tidepool.streaming.files import drain, file_stream
@@ -151,13 +152,13 @@ def stage_test_files(survey: DataFrame, path: str, n_files: int = TEST_FILES) ->
     back with the declared schema returns the rows unchanged.
     """
     test = survey.where(F.col("split") == "test").select(*SURVEY_SCHEMA.fieldNames())
-    write_shards(test, path, n_files, "csv", header="true", ignoreLeadingWhiteSpace="false",
+    write_shards(test, path, n_files, "csv", **ROUND_TRIP, ignoreLeadingWhiteSpace="false",
                  ignoreTrailingWhiteSpace="false")
     return path
 
 
 def read_test_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SURVEY_SCHEMA).options(header="true").csv(path)
+    return spark.read.schema(SURVEY_SCHEMA).options(**ROUND_TRIP).csv(path)
 
 
 def affairs_test_shard_write(
@@ -177,7 +178,7 @@ def score_test_stream(spark: SparkSession, model: PipelineModel, incoming: str,
 
     The result table is also registered under the SQL name ``affairs_test_scores``.
     """
-    stream = file_stream(spark, incoming, "csv", SURVEY_SCHEMA, 1, header="true")
+    stream = file_stream(spark, incoming, "csv", SURVEY_SCHEMA, 1, **ROUND_TRIP)
     scored = ml.score(model, usable(stream)).select("id", "label", "probability", "prediction")
     drain(scored.writeStream.format("parquet").outputMode("append")
           .option("path", f"{work}/scored").option("checkpointLocation", f"{work}/checkpoint"))

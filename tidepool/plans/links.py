@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidepool.operators import graph as G
+from tidepool.session import scratch_path
+from tidepool.sources.lines import read_text_lines, stage_line_files
 from tidepool.sources.tables import load_table
 
 ROUNDS = 10
@@ -21,6 +23,13 @@ def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.adjacency(load_table(spark, data_dir, "link_lines"))
 
 
+def link_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link lines written out as plain text files and read back line by line."""
+    lines = load_table(spark, data_dir, "link_lines")
+    path = stage_line_files(lines, scratch_path(spark, "link_text"), header=False)
+    return read_text_lines(spark, path)
+
+
 def link_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line as its source page and its list of targets, as written."""
     return _adjacency(spark, data_dir)
@@ -38,8 +47,11 @@ def backlinks_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def backlink_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page named first on some line, the sorted sources naming it first."""
-    return backlinks_from_lines(load_table(spark, data_dir, "link_lines"))
+    """For each page named first on some line, the sorted sources naming it first.
+
+    Runs from text files, the form in which link files are delivered.
+    """
+    return backlinks_from_lines(link_text_files(spark, data_dir))
 
 
 def backlink_report_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +118,8 @@ def ranks_from_lines(lines: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def ranked_pages(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
-    """Page ranks after ``rounds`` rounds, highest first."""
-    return ranks_from_lines(load_table(spark, data_dir, "link_lines"), rounds)
+    """Page ranks after ``rounds`` rounds over link files read as text, highest first."""
+    return ranks_from_lines(link_text_files(spark, data_dir), rounds)
 
 
 def pagerank_round_trace(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:

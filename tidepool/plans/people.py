@@ -137,7 +137,7 @@ def header_positions(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, i
         names = _header_names(header)
         rows.append([header] + [names.index(c) if c in names else None for c in columns])
     schema = "header string, " + ", ".join(f"`{c}` int" for c in columns)
-    return spark.createDataFrame(rows, schema), max(len(_header_names(h)) for h in headers)
+    return spark.createDataFrame(rows, schema), max((len(_header_names(h)) for h in headers), default=1)
 
 
 def load_register(lines: DataFrame) -> DataFrame:

@@ -67,18 +67,17 @@ def arrival_slices(tweets: DataFrame, n_files: int) -> DataFrame:
     """Staged tag rows with ``_slice``: which of ``n_files`` consecutive arrival ranges
     of the feed holds them.
 
-    Arrival order is the feed's stored row order. Slice boundaries are approximate
-    quantiles of the arrival position, found by one distributed pass; every row lands
-    in exactly one slice.
+    Posts get rising ids as they arrive, so arrival order is that of ``tweet_id``, however
+    the feed's own files are read. Slice boundaries are approximate quantiles of it, found by
+    one distributed pass; every row lands in exactly one slice.
     """
-    ordered = tweets.select("tweet_id", "created_at", "hashtags").withColumn(
-        "_pos", F.monotonically_increasing_id())
-    cuts = sorted(set(ordered.approxQuantile(
-        "_pos", [i / n_files for i in range(1, n_files)], 0.001)))
+    shares = [i / n_files for i in range(1, n_files)]
+    cuts = tweets.agg(F.percentile_approx("tweet_id", shares, 10_000)).first()[0] if shares else None
+    cuts = sorted(set(cuts or []))
     slice_of = F.lit(len(cuts))
     for k, cut in reversed(list(enumerate(cuts))):
-        slice_of = F.when(F.col("_pos") <= F.lit(cut), F.lit(k)).otherwise(slice_of)
-    return ordered.where(F.col("hashtags").isNotNull()).select(
+        slice_of = F.when(F.col("tweet_id") <= F.lit(cut), F.lit(k)).otherwise(slice_of)
+    return tweets.where(F.col("hashtags").isNotNull()).select(
         "tweet_id", "created_at",
         F.explode(split_literal("hashtags", ",")).alias("hashtags"),
         slice_of.alias("_slice"),

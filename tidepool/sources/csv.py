@@ -26,9 +26,14 @@ CORRUPT = "_corrupt_record"
 # How the exported timestamps are written; they are read as UTC.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# For files that the jobs write and read themselves: NULL, empty text and quotes stay apart.
+ROUND_TRIP = {"header": "true", "escape": '"', "nullValue": "\\N"}
+
 
 def csv_options(**extra: str) -> dict[str, str]:
     opts = {
+        # A quote inside a quoted field is doubled; a backslash is a character like any other.
+        "escape": '"',
         "ignoreLeadingWhiteSpace": "true",
         "timestampFormat": TIMESTAMP_FORMAT,
         "timeZone": "UTC",
@@ -102,7 +107,7 @@ def read_csv_with_header(
     Type inference reads the data one extra time and can change its mind as data
     grows, so jobs that run repeatedly should declare a schema instead.
     """
-    opts = {"header": "true", "recursiveFileLookup": "true",
+    opts = {"header": "true", "recursiveFileLookup": "true", "escape": '"',
             "inferSchema": "true" if infer_types else "false"}
     opts.update(options)
     return spark.read.options(**opts).csv(path)

@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.relational import broadcast_if_bounded
+
+#: Up to so many files, what is known per file is broadcast.
+MANY_FILES = 100_000
+
 
 def is_blank(c: Column | str) -> Column:
     """Empty, or only spaces and control characters (what CSV readers skip)."""
@@ -22,13 +27,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     The first line number per file is a hash aggregate on a number (partial before the
     shuffle, so a file holding a large share of all lines costs one partial row per
-    task); its text is then picked by an equi-join on ``(file, line_no)``. Taking the
-    text inside the aggregate would force a sort-based aggregate over every line.
+    task); its text is then picked by an equi-join on ``(file, line_no)``. There is one
+    row per file, so that side is broadcast unless there are very many files, and no line
+    is shuffled. Taking the text inside the aggregate would sort every line.
     """
     firsts = lines.groupBy("file").agg(F.min("line_no").alias("header_no"))
     return (
         lines.withColumnRenamed("line_no", "header_no")
-        .join(firsts, ["file", "header_no"])
+        .join(broadcast_if_bounded(firsts, MANY_FILES), ["file", "header_no"])
         .select("file", "header_no", F.col("line").alias("header"))
     )
 
@@ -36,11 +42,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def with_headers(lines: DataFrame) -> DataFrame:
     """Adds each line's file header as ``header`` and its line number as ``header_no``.
 
-    The header table has one row per file; with adaptive execution Spark broadcasts it
-    when its measured size is small and otherwise splits skewed files in a
-    sort-merge join.
+    The header table has one row per file and is broadcast after its size is checked; with
+    very many files adaptive execution splits skewed ones in a sort-merge join.
     """
-    return lines.join(file_headers(lines), "file", "inner")
+    return lines.join(broadcast_if_bounded(file_headers(lines), MANY_FILES), "file", "inner")
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
@@ -49,33 +54,36 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
 
 
 def stage_line_files(
-    lines: DataFrame, path: str, chunk_lines: int = 1_000_000, header: bool = True
+    lines: DataFrame, path: str, chunk_lines: int | None = None, header: bool = True
 ) -> str:
-    """Write the lines back as text files under ``path``, in ``line_no`` order.
+    """Write the lines back as text files under ``path``, one for each input file.
 
-    A file longer than ``chunk_lines`` is split into several staged files, so one large
-    input file does not become one task. With ``header`` each staged file starts with
-    its input file's first line (and that line is not repeated as data), so CSV readers
-    see a header in every file. Files land in ``path/file=<name>/chunk=<k>/``; read
-    them back with ``recursiveFileLookup``. The folder is replaced.
+    With ``header`` the lines are in ``line_no`` order and the file's first line comes first,
+    so CSV readers see a header. A caller who can do with several files per input file asks
+    for them with ``chunk_lines``; each then starts with the header. Without ``header`` the
+    lines are written where they are, in no particular order and possibly to several files.
+    Read the folders ``path/file=<name>/`` back with ``recursiveFileLookup``.
     """
-    chunk = (F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("chunk")
-    if header:
-        headed = with_headers(lines).where(F.col("line_no") != F.col("header_no"))
-        body = headed.select("file", chunk, F.col("line_no").alias("pos"), "line")
-        # one row per staged chunk: the header is the same for every line of a file
-        chunk_headers = (
-            headed.select("file", chunk, "header")
-            .distinct()
-            .select("file", "chunk", F.lit(-1).cast("long").alias("pos"),
-                    F.col("header").alias("line"))
-        )
-        staged = body.unionByName(chunk_headers)
-    else:
-        staged = lines.select("file", chunk, F.col("line_no").alias("pos"), "line")
+    if not header:
+        lines.select("file", "line").write.mode("overwrite").partitionBy("file").text(path)
+        return path
+    chunk = (F.col("line_no") / F.lit(chunk_lines)).cast("long") if chunk_lines else F.lit(0)
+    body = lines.select("file", chunk.alias("chunk"), "line_no", "line")
+    headers = file_headers(lines)
+    chunks = body.select("file", "chunk").distinct() if chunk_lines else headers.select(
+        "file", F.lit(0).alias("chunk")
+    )
+    first = chunks.join(broadcast_if_bounded(headers, MANY_FILES), "file").select(
+        "file", "chunk", F.lit(None).cast("long").alias("line_no"), F.col("header").alias("line")
+    )
+    rest = body.join(
+        broadcast_if_bounded(headers.select("file", F.col("header_no").alias("line_no")), MANY_FILES),
+        ["file", "line_no"], "left_anti",
+    )
     (
-        staged.repartition("file", "chunk")
-        .sortWithinPartitions("file", "chunk", "pos")
+        rest.unionByName(first)
+        .repartition("file", "chunk")
+        .sortWithinPartitions("file", "chunk", F.col("line_no").asc_nulls_first())
         .select("file", "chunk", "line")
         .write.mode("overwrite")
         .partitionBy("file", "chunk")
