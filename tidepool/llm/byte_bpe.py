@@ -21,77 +21,66 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tidepool.llm.columns import stored
 from tidepool.sources.tables import load_table
 
 #: How the vocabularies split a text into pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-#: Ranks per word of the lower bitmap.
-WORD = 256
+#: A word of the lower bitmap covers this many bits of a rank.
+WORD_BITS = 8
+WORD_MASK = (1 << WORD_BITS) - 1
 #: Encoded pieces that a worker remembers, and the longest piece among them.
-REMEMBERED, SHORT = 400_000, 64
-
-
-class RankQueue:
-    """Positions by rank; the lowest rank first, and in it the leftmost position."""
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        if rank not in self.buckets:
-            self.buckets[rank] = []
-            word, bit = divmod(rank, WORD)
-            self.words[word] = self.words.get(word, 0) | 1 << bit
-            self.top |= 1 << word
-        heappush(self.buckets[rank], position)
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.words[word]
-        bit = (bits & -bits).bit_length() - 1
-        rank = word * WORD + bit
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits ^ 1 << bit
-            if not self.words[word]:
-                self.top ^= 1 << word
-        return rank, position
+REMEMBERED, SHORT = 200_000, 64
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one piece. A token is named by the offset of its first byte."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    pair: list[int | None] = [None] * n
-    queue = RankQueue()
-
-    def offer(i: int) -> None:
-        """Queue the pair that now starts at ``i``, if the vocabulary has it."""
-        pair[i] = ranks.get(piece[i:after[after[i]]]) if after[i] < n else None
-        if pair[i] is not None:
-            queue.push(pair[i], i)
-
-    for i in range(n):
-        offer(i)
-    while queue.top:
-        rank, i = queue.pop()
-        if pair[i] != rank:
-            continue  # merged away, or its right half has grown since
-        pair[after[i]] = None
-        after[i] = after[after[i]]
-        if after[i] < n:
-            before[after[i]] = i
-        offer(i)
-        if before[i] >= 0:
-            offer(before[i])
+    n, find = len(piece), ranks.get
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    # The rank of the pair that starts at each offset, if the vocabulary has it.
+    pair = [find(piece[i:i + 2]) for i in range(n - 1)] + [None, None]
+    buckets: dict[int, list[int]] = {}
+    words: dict[int, int] = {}
+    top = 0
+    queued = [(rank, i) for i, rank in enumerate(pair) if rank is not None]
+    while True:
+        for rank, i in queued:
+            if rank in buckets:
+                heappush(buckets[rank], i)
+            else:
+                buckets[rank] = [i]
+                word = rank >> WORD_BITS
+                words[word] = words.get(word, 0) | 1 << (rank & WORD_MASK)
+                top |= 1 << word
+        if not top:
+            break
+        word = (top & -top).bit_length() - 1
+        bits = words[word]
+        rank = word << WORD_BITS | (bits & -bits).bit_length() - 1
+        bucket, queued = buckets[rank], []
+        while bucket and not queued:
+            i = heappop(bucket)
+            if pair[i] != rank:
+                continue  # merged away, or its right half has grown since
+            middle = after[i]
+            end = after[i] = after[middle]
+            pair[middle], before[end] = None, i
+            pair[i] = new = find(piece[i:after[end]]) if end < n else None
+            if new is not None:
+                queued.append((new, i))
+            if (left := before[i]) >= 0:
+                pair[left] = new = find(piece[left:end])
+                if new is not None:
+                    queued.append((new, left))
+        if not bucket:
+            del buckets[rank]
+            words[word] = bits = bits & bits - 1
+            if not bits:
+                top &= top - 1
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:after[i]]])
@@ -165,7 +154,9 @@ def encoded(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     NULL and empty texts have no tokens; repeated rows and ids are encoded each for itself;
     other columns of ``docs`` are left out, so none can clash.
     """
-    ids = docs.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
+    ids = stored(
+        docs.select("doc_id", encode(F.col("text"), vocabulary).alias("ids")), "tokens", batch_rows=500
+    )
     return ids.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         decode(F.col("ids"), vocabulary).alias("decoded"),

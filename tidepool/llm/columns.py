@@ -27,15 +27,22 @@ def split_words(text: Column) -> Column:
     )
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, batch_rows: int | None = None) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Later steps then start from files that survive a lost executor, and what is computed
-    from the text is computed once.
+    from the text is computed once. ``batch_rows`` bounds how many rows Python functions get
+    at once while it is written: fewer than usual where each row is a whole text.
     """
-    path = scratch_path(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, setting = df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    path, usual = scratch_path(spark, job), spark.conf.get(setting)
+    try:
+        if batch_rows:
+            spark.conf.set(setting, batch_rows)
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, usual)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def document_key(id_column: str = "doc_id", text: str = "text") -> Column:

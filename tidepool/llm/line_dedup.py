@@ -91,7 +91,7 @@ def repeated_runs(docs: DataFrame, noise: int, sure: int) -> DataFrame:
 
     Only lines with a word are counted; the second number is that of the line after the run.
     """
-    marks = stored(fingerprints(docs, noise, sure), "line-dedup-fingerprints")
+    marks = stored(fingerprints(docs, noise, sure), "line-dedup-fingerprints", batch_rows=1000)
     place = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "at")
     firsts = (
         marks.groupBy("fp")

@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFra
     """
     marked = stored(
         docs.select(document_key().alias("doc"), fingerprint(F.col("text"), width).alias("fp")),
-        "simhash-fingerprints",
+        "simhash-fingerprints", batch_rows=1000,
     )
     firsts = stored(marked.groupBy("fp").agg(F.min("doc.id").alias("first")), "simhash-distinct")
     roots = connected_components(near_links(firsts.select("fp"), radius))
