@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.columns import stored
+from tidepool.operators.relational import broadcast_if_bounded
 from tidepool.session import scratch_path
 from tidepool.sources.tables import load_table
 
@@ -78,7 +79,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         .where("copies > 1 AND kept_id IS NOT NULL").select("digest", "kept_id")
     )
     other = ~F.col("page_id").eqNullSafe(F.col("kept_id"))
-    rows.join(kept, "digest", "left").select(
+    rows.join(broadcast_if_bounded(kept), "digest", "left").select(
         record_text(F.when(other, F.col("kept_id"))).alias("value")
     ).write.option("lineSep", GAP).option("compression", "gzip").text(path)
 
@@ -147,15 +148,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     are computed anew from what was read.
     """
     found = stored(candidates(spark, path), "warc-candidates")
-    real = reachable(found.select("file", "start", "next", "after")).withColumn("real", F.lit(True))
+    places = found.select("file", "start", "next", "after")
+    real = reachable(places).withColumn("real", F.lit(True))
     in_order = Window.partitionBy("file").orderBy("start")
-    owned = found.join(real, ["file", "start"], "left").withColumn(
-        "owner", F.last(F.when(F.col("real"), F.col("start")), ignorenulls=True).over(in_order)
+    owner = F.last(F.when(F.col("real"), F.col("start")), ignorenulls=True).over(in_order)
+    # A page that holds the magic itself was cut there; its pieces are joined again. They are
+    # few, so that usually no other page is moved for them.
+    cut = stored(
+        places.join(real, ["file", "start"], "left").withColumn("owner", owner)
+        .where("NOT (coalesce(real, false) AND after <= next)").select("file", "start", "owner", "real"),
+        "warc-cut",
     )
-    # A page that holds the magic itself was cut there; its pieces are joined again.
-    whole = owned.where("real AND after <= next").select("chunk", "head", "length")
+    cut = broadcast_if_bounded(cut)
+    whole = found.join(cut, ["file", "start"], "left_anti").select("chunk", "head", "length")
     pieces = F.transform(F.array_sort(F.collect_list(F.struct("start", "chunk"))), lambda x: x["chunk"])
-    joined = owned.where("NOT (coalesce(real, false) AND after <= next)").groupBy("file", "owner").agg(
+    joined = found.join(cut, ["file", "start"]).groupBy("file", "owner").agg(
         F.array_join(pieces, MAGIC).alias("chunk"), F.max(F.when(F.col("real"), F.col("head"))).alias("head"),
         F.max(F.when(F.col("real"), F.col("length"))).alias("length"),
     ).where("head IS NOT NULL").select("chunk", "head", "length")
