@@ -32,7 +32,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 #: Encoded pieces that a worker remembers, and the longest piece among them.
-REMEMBERED, SHORT = 200_000, 64
+REMEMBERED, SHORT = 500_000, 64
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -43,44 +43,55 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     after, before = list(range(1, n + 2)), list(range(-1, n))
     # The rank of the pair that starts at each offset, if the vocabulary has it.
     pair = [find(piece[i:i + 2]) for i in range(n - 1)] + [None, None]
-    buckets: dict[int, list[int]] = {}
+    # A bucket is one position, or a heap of several.
+    buckets: dict[int, int | list[int]] = {}
     words: dict[int, int] = {}
     top = 0
     queued = [(rank, i) for i, rank in enumerate(pair) if rank is not None]
-    while True:
+    while queued or top:
         for rank, i in queued:
-            if rank in buckets:
-                heappush(buckets[rank], i)
-            else:
-                buckets[rank] = [i]
+            if rank not in buckets:
+                buckets[rank] = i
                 word = rank >> WORD_BITS
-                words[word] = words.get(word, 0) | 1 << (rank & WORD_MASK)
-                top |= 1 << word
-        if not top:
-            break
+                if word in words:
+                    words[word] |= 1 << (rank & WORD_MASK)
+                else:
+                    words[word] = 1 << (rank & WORD_MASK)
+                    top |= 1 << word
+            elif type(bucket := buckets[rank]) is list:
+                heappush(bucket, i)
+            else:
+                buckets[rank] = [bucket, i] if bucket < i else [i, bucket]
         word = (top & -top).bit_length() - 1
         bits = words[word]
         rank = word << WORD_BITS | (bits & -bits).bit_length() - 1
-        bucket, queued = buckets[rank], []
-        while bucket and not queued:
+        bucket = buckets[rank]
+        if several := type(bucket) is list:
             i = heappop(bucket)
-            if pair[i] != rank:
-                continue  # merged away, or its right half has grown since
-            middle = after[i]
-            end = after[i] = after[middle]
-            pair[middle], before[end] = None, i
-            pair[i] = new = find(piece[i:after[end]]) if end < n else None
-            if new is not None:
-                queued.append((new, i))
-            if (left := before[i]) >= 0:
-                pair[left] = new = find(piece[left:end])
-                if new is not None:
-                    queued.append((new, left))
-        if not bucket:
+        else:
+            i = bucket
+        if not several or not bucket:
             del buckets[rank]
-            words[word] = bits = bits & bits - 1
-            if not bits:
+            if bits := bits & bits - 1:
+                words[word] = bits
+            else:
+                del words[word]
                 top &= top - 1
+        queued = []
+        if pair[i] != rank:
+            continue  # merged away, or its right half has grown since
+        middle = after[i]
+        end = after[i] = after[middle]
+        pair[middle] = None
+        before[end] = i
+        pair[i] = new = find(piece[i:after[end]]) if end < n else None
+        if new is not None:
+            queued.append((new, i))
+        if i:
+            left = before[i]
+            pair[left] = new = find(piece[left:end])
+            if new is not None:
+                queued.append((new, left))
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:after[i]]])
