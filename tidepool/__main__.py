@@ -14,10 +14,10 @@ import inspect
 import sys
 
 from tidepool.plans import (
-    affairs, allstars, export, heart, links, people, tag_streams, temperature, tweets,
+    affairs, allstars, export, heart, links, orders, people, tag_streams, temperature, tweets,
 )
 
-PLAN_MODULES = [tweets, temperature, people, allstars, links, export, heart, affairs, tag_streams]
+PLAN_MODULES = [tweets, temperature, people, allstars, links, export, heart, affairs, tag_streams, orders]
 
 
 def jobs() -> dict[str, object]:

@@ -23,7 +23,7 @@ def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.adjacency(load_table(spark, data_dir, "link_lines"))
 
 
-def link_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _link_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link lines written out as plain text files and read back line by line."""
     lines = load_table(spark, data_dir, "link_lines")
     path = stage_line_files(lines, scratch_path(spark, "link_text"), header=False)
@@ -51,7 +51,7 @@ def backlink_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs from text files, the form in which link files are delivered.
     """
-    return backlinks_from_lines(link_text_files(spark, data_dir))
+    return backlinks_from_lines(_link_text_files(spark, data_dir))
 
 
 def backlink_report_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def ranks_from_lines(lines: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 def ranked_pages(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Page ranks after ``rounds`` rounds over link files read as text, highest first."""
-    return ranks_from_lines(link_text_files(spark, data_dir), rounds)
+    return ranks_from_lines(_link_text_files(spark, data_dir), rounds)
 
 
 def pagerank_round_trace(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
