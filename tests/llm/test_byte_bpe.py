@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import os
 import struct
@@ -22,8 +23,7 @@ ODD = ["", " ", "a", "aaaaaaaaa" * 50, "don't  stop\n\n now\t", "été ñandú f
 
 def test_ids_equal_those_of_the_library(library):
     own = B.Encoder(B.read_vocabulary())
-    for text in ODD:
-        ids = own.encode(text)
+    for text, ids in zip(ODD, own.encode(ODD), strict=True):
         assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == library.encode_ordinary(text), text[:40]
         assert own.decode(ids) == text.encode()
 
@@ -35,8 +35,9 @@ OWN = B.Encoder(B.read_vocabulary())
 @given(st.one_of(st.text(), st.text("aeinrst' \n"), st.text("ab", min_size=20)))
 def test_any_text(text):
     ranks = OWN.ranks
-    ids = OWN.encode(text)
+    [ids] = OWN.encode([text])
     assert OWN.decode(ids) == text.encode()
+    want = []
     for piece in OWN.pieces(text):
         parts = [bytes([b]) for b in piece.encode()]
         while piece.encode() not in ranks and len(parts) > 1:
@@ -44,8 +45,16 @@ def test_any_text(text):
             if rank == 1 << 30:
                 break
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        want = [ranks[p] for p in parts] if piece.encode() not in ranks else [ranks[piece.encode()]]
-        assert B.merge(piece.encode(), ranks) == want
+        want += [ranks[p] for p in parts] if piece.encode() not in ranks else [ranks[piece.encode()]]
+    assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == want
+
+
+def test_a_pair_of_lower_rank_that_comes_up_goes_first():
+    # Made up for the test: merging "bc" brings up "abc" before the second "bc" is due.
+    tokens = [bytes([b]) for b in range(256)] + [b"abc", b"bcb", b"bc", b"cb"]
+    vocabulary = b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens))
+    [ids] = B.Encoder(vocabulary).merge([b"abcbcxbcbc"])
+    assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == [256, 258, ord("x"), 257, ord("c")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -5,14 +5,17 @@ rank is merged until none is left. The pairs wait in a queue with one bucket of
 rank, over which a two-level bitmap tells the lowest rank in use in two steps. A merge
 leaves old entries of its neighbours in the queue; they're recognised and skipped when their
 turn comes. So a piece of n bytes costs about n steps even if it has no break for megabytes.
+As pieces don't touch each other, many share one queue, and each rank is looked for once.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -33,91 +36,131 @@ WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 #: Encoded pieces that a worker remembers, and the longest piece among them.
 REMEMBERED, SHORT = 500_000, 64
+#: Texts are encoded together until they hold this many characters.
+TOGETHER = 500_000
+#: Stands between pieces; UTF-8 never uses this byte, so no token spans two pieces.
+GAP = b"\xff"
+#: What the pair at an offset is if it can't be merged, and if the offset starts no token.
+NO_PAIR, INSIDE = -1, -2
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one piece. A token is named by the offset of its first byte."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n, find = len(piece), ranks.get
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-    # The rank of the pair that starts at each offset, if the vocabulary has it.
-    pair = [find(piece[i:i + 2]) for i in range(n - 1)] + [None, None]
-    # A bucket is one position, or a heap of several.
-    buckets: dict[int, int | list[int]] = {}
-    words: dict[int, int] = {}
-    top = 0
-    queued = [(rank, i) for i, rank in enumerate(pair) if rank is not None]
-    while queued or top:
-        for rank, i in queued:
-            if rank not in buckets:
-                buckets[rank] = i
-                word = rank >> WORD_BITS
-                if word in words:
-                    words[word] |= 1 << (rank & WORD_MASK)
-                else:
-                    words[word] = 1 << (rank & WORD_MASK)
-                    top |= 1 << word
-            elif type(bucket := buckets[rank]) is list:
-                heappush(bucket, i)
-            else:
-                buckets[rank] = [bucket, i] if bucket < i else [i, bucket]
-        word = (top & -top).bit_length() - 1
-        bits = words[word]
+class RankQueue(dict):
+    """Lists of offsets by rank, with a two-level bitmap of the ranks that have one.
+
+    ``queue[rank]`` is a new, empty list if the rank had none.
+    """
+
+    def __init__(self) -> None:
+        self.words: dict[int, int] = defaultdict(int)
+        self.top = 0
+
+    def __missing__(self, rank: int) -> list[int]:
+        word = rank >> WORD_BITS
+        self.words[word] |= 1 << (rank & WORD_MASK)
+        self.top |= 1 << word
+        self[rank] = offsets = []
+        return offsets
+
+    def pop_lowest(self) -> tuple[int, list[int]]:
+        word = (self.top & -self.top).bit_length() - 1
+        bits = self.words[word]
         rank = word << WORD_BITS | (bits & -bits).bit_length() - 1
-        bucket = buckets[rank]
-        if several := type(bucket) is list:
-            i = heappop(bucket)
-        else:
-            i = bucket
-        if not several or not bucket:
-            del buckets[rank]
-            if bits := bits & bits - 1:
-                words[word] = bits
-            else:
-                del words[word]
-                top &= top - 1
-        queued = []
-        if pair[i] != rank:
-            continue  # merged away, or its right half has grown since
-        middle = after[i]
-        end = after[i] = after[middle]
-        pair[middle] = None
-        before[end] = i
-        pair[i] = new = find(piece[i:after[end]]) if end < n else None
-        if new is not None:
-            queued.append((new, i))
-        if i:
-            left = before[i]
-            pair[left] = new = find(piece[left:end])
-            if new is not None:
-                queued.append((new, left))
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i:after[i]]])
-        i = after[i]
-    return ids
-
-
-class Encoder(dict):
-    """Packed ids of pieces; a missing piece is encoded when it is looked up."""
+        self.words[word] = bits = bits & bits - 1
+        if not bits:
+            self.top &= self.top - 1
+        return rank, self.pop(rank)
+
+
+class Encoder:
+    """Encodes and decodes texts by one vocabulary, and remembers the pieces it has met."""
 
     def __init__(self, vocabulary: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(PATTERN).findall
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
-        if len(piece) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        self.known: dict[str, bytes] = {}
+        self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], "i4")
+        self.of_two = np.full(1 << 16, NO_PAIR, "i4")
+        for token, rank in self.ranks.items():
+            if len(token) == 2:
+                self.of_two[token[0] << 8 | token[1]] = rank
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece. A token is named by the offset of its first byte."""
+        data = GAP + GAP.join(pieces) + GAP + GAP
+        n, find = len(data), self.ranks.get
+        codes = np.frombuffer(data, "u1")
+        pairs = np.append(self.of_two[codes[:-1].astype("i4") << 8 | codes[1:]], NO_PAIR).astype("i4")
+        ids, pair = array("i", self.of_byte[codes].tobytes()), array("i", pairs.tobytes())
+        after, before = array("i", range(1, n + 1)), array("i", range(-1, n - 1))
+
+        queue = RankQueue()
+        by_rank = np.argsort(pairs, kind="stable")
+        by_rank = by_rank[np.searchsorted(pairs[by_rank], 0):]
+        used, starts = np.unique(pairs[by_rank], return_index=True)
+        for rank, offsets in zip(used.tolist(), np.split(by_rank, starts[1:])):
+            queue[rank].extend(offsets.tolist())
+
+        while queue:
+            rank, offsets = queue.pop_lowest()
+            offsets.sort()
+            waiting = iter(offsets)
+            for i in waiting:
+                if pair[i] != rank:
+                    continue  # merged away, or its right half has grown since
+                ids[i] = rank
+                middle = after[i]
+                pair[middle] = INSIDE
+                end = after[i] = after[middle]
+                left = before[i]
+                before[end] = i
+                pair[left] = new = find(data[left:end], NO_PAIR)
+                if new >= 0:
+                    queue[new].append(left)
+                pair[i] = also = find(data[i:after[end]], NO_PAIR)
+                if also >= 0:
+                    queue[also].append(i)
+                if 0 <= new < rank or 0 <= also < rank:
+                    # A lower rank has come up and goes first.
+                    if rest := list(waiting):
+                        queue[rank].extend(rest)
+
+        starts_token = np.frombuffer(pair, "i4") != INSIDE
+        gaps = codes == GAP[0]
+        packed = np.frombuffer(ids, "i4")[starts_token & ~gaps].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(starts_token & ~gaps)[gaps]).tolist()
+        return [packed[a:b] for a, b in zip(ends, ends[1:-1])]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The packed ids of each text. Pieces not met before are merged together."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known, split = self.known, [self.pieces(text) for text in texts]
+        unmet = []
+        for piece in set().union(*split).difference(known):
+            code = piece.encode()
+            if code in self.ranks:
+                known[piece] = self.ranks[code].to_bytes(4, "little")
+            else:
+                unmet.append((piece, code))
+        if unmet:
+            known.update(zip([piece for piece, _ in unmet], self.merge([code for _, code in unmet])))
+        packed = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        for piece, _ in unmet:
+            if len(piece) > SHORT:
+                del known[piece]
+        return packed
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -144,7 +187,7 @@ def encode(text: Column, vocabulary: bytes) -> Column:
 
     @pandas_udf("binary")
     def byte_bpe_encode(texts: pd.Series) -> pd.Series:
-        return texts.map(encoder(vocabulary).encode)
+        return pd.Series(list(encoder(vocabulary).encode(texts)), dtype=object)
 
     return byte_bpe_encode(F.coalesce(text, F.lit("")))
 
