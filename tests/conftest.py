@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "tweets", "tweet_export_lines", "link_lines", "people_csv", "allstar_appearances",
+    "tweets", "tweet_export_lines", "link_lines", "small_link_lines", "people_csv", "allstar_appearances",
     "team_seasons", "heart_training", "heart_testing", "affairs_survey", "temperature_readings",
 ]
 

@@ -129,7 +129,7 @@ def hot_sources(lines: DataFrame, min_lines: int) -> DataFrame:
 def salted_lines(lines: DataFrame, hot: DataFrame, buckets: int) -> DataFrame:
     """Lines with ``salt``: a hash bucket of the line for hot sources, 0 otherwise."""
     flagged = lines.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "src", "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("file", "line_no"), F.lit(buckets)))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*lines.columns), F.lit(buckets)))
     return flagged.select("src", F.coalesce(salt, F.lit(0)).cast("int").alias("salt"),
                           "targets", "d")
 
@@ -148,7 +148,7 @@ def salted_ranks(ranks: DataFrame, hot: DataFrame, buckets: int) -> DataFrame:
 def rank_rounds(
     adj: DataFrame, rounds: int = 10, checkpoint_every: int = 1,
     num_partitions: int | None = None, hot_source_lines: int = HOT_SOURCE_LINES,
-    salt_buckets: int = SALT_BUCKETS,
+    salt_buckets: int = SALT_BUCKETS, lines: DataFrame | None = None,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(round, ranks)`` for rounds 0..``rounds``.
 
@@ -160,11 +160,12 @@ def rank_rounds(
     ``salt_buckets`` buckets and its rank row is repeated once per bucket in the join.
     Ranks are checkpointed to the session's checkpoint folder every
     ``checkpoint_every`` rounds, which cuts the plan's lineage and lets a lost executor
-    recompute at most that many rounds.
+    recompute at most that many rounds. ``lines`` takes the place of ``distinct_targets(adj)``
+    where a source's targets are spread over several rows.
     """
     spark = adj.sparkSession
     checkpoint_root(spark)
-    lines = distinct_targets(adj)
+    lines = distinct_targets(adj) if lines is None else lines
     # one pass over the lines gives both the N sources of round 0 and the hot sources
     per_source = (
         adj.groupBy("src")
@@ -199,10 +200,10 @@ def rank_rounds(
         keyed.unpersist()
 
 
-def pagerank(adj: DataFrame, rounds: int = 10, checkpoint_every: int = 3, **salting) -> DataFrame:
+def pagerank(adj: DataFrame, rounds: int = 10, checkpoint_every: int = 3, **options) -> DataFrame:
     """``node, rank`` after exactly ``rounds`` rounds of undamped rank sharing."""
     final = None
-    for _, ranks in rank_rounds(adj, rounds, checkpoint_every, **salting):
+    for _, ranks in rank_rounds(adj, rounds, checkpoint_every, **options):
         final = ranks
     return final
 

@@ -144,6 +144,28 @@ def affairs_train_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([ml.metrics(scored)], ml.METRICS_SCHEMA)
 
 
+def affairs_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Rows, AUC and accuracy of the affair model on each fold, fitted on the other folds.
+
+    Shows how far the model's quality depends on the split. A fold without usable rows is
+    left out.
+    """
+    survey = load_table(spark, data_dir, "affairs_survey").withColumn(
+        "fold", hash_percent(F.col("id"), SEED, folds).cast("int")).persist()
+    try:
+        results = []
+        for fold in range(folds):
+            others = survey.where(F.col("fold") != fold)
+            if usable(others).isEmpty():
+                continue
+            scored = ml.score(fit_model(others), usable(survey.where(F.col("fold") == fold)))
+            results.append((fold, *ml.metrics(scored)))
+    finally:
+        survey.unpersist()
+    return spark.createDataFrame(
+        [r for r in results if r[1]], "fold int, n bigint, auc double, accuracy double")
+
+
 def stage_test_files(survey: DataFrame, path: str, n_files: int = TEST_FILES) -> str:
     """Write the held-out rows, all ten columns, as ``n_files`` CSV files with headers.
 

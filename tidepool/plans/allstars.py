@@ -85,6 +85,25 @@ def allstars_per_team(spark: SparkSession, data_dir: str, path: str | None = Non
     return counts.orderBy(F.col("n").desc(), F.col("name"))
 
 
+def team_season_allstars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team season's record beside the number of all-stars it sent that year."""
+    seasons = load_table(spark, data_dir, "team_seasons", ["yearID", "teamID", "name", "W", "L"])
+    sent = load_table(spark, data_dir, "allstar_appearances", ["yearID", "teamID", "playerID"])
+    counts = sent.distinct().groupBy("yearID", "teamID").agg(F.count("playerID").alias("allstars"))
+    return seasons.join(counts, ["yearID", "teamID"], "left").select(
+        "yearID", "teamID", "name", "W", "L",
+        F.try_divide(F.col("W").cast("double"), F.col("W") + F.col("L")).alias("win_share"),
+        F.coalesce("allstars", F.lit(0)).cast("long").alias("allstars"),
+    )
+
+
+TEAM_SEASON_ALLSTARS_SQL = """
+SELECT t.yearID, t.teamID, t.name, t.W, t.L, t.W::DOUBLE / nullif(t.W + t.L, 0) AS win_share,
+       (SELECT count(DISTINCT a.playerID) FROM allstar_appearances a
+        WHERE a.yearID = t.yearID AND a.teamID = t.teamID)::BIGINT AS allstars
+FROM team_seasons t
+"""
+
 # Register rows from a quote-aware split of each line: a field is either a quoted string
 # (doubled quotes inside) or a run of non-commas.
 _REGISTER = r"""

@@ -80,6 +80,25 @@ def tweet_csv_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_export_lines(lines, drop_malformed=False)
 
 
+def feed_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The feed and its CSV export as one archive of distinct records, in a folder per UTC day.
+
+    Only records that the archive at ``path`` lacks are added, so loading the same input
+    again changes nothing, and a load that was stopped half-way can be repeated.
+    """
+    path = path or scratch_path(spark, "feed_archive")
+    feed = load_table(spark, data_dir, "tweets")
+    records = feed.union(tweet_csv_ingest(spark, data_dir))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    # An empty load makes the folder, so that the first load is like any other.
+    dated = feed.withColumn("day", day)
+    dated.limit(0).write.mode("append").partitionBy("day").parquet(path)
+    archive = spark.read.schema(dated.schema).parquet(path).select(*feed.columns)
+    missing = records.subtract(archive).withColumn("day", day)
+    missing.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path).select(*feed.columns)
+
+
 def trending_tags_from_export(
     spark: SparkSession, data_dir: str, work: str | None = None,
     more_than: int = TREND_THRESHOLD,
@@ -175,6 +194,8 @@ SELECT {_EXPORT_COLUMNS} FROM typed
 WHERE n_fields = 16 AND Date_ok AND {' AND '.join(f'{c}_ok' for c in _LONG_FIELDS)}
 """
 
+FEED_ARCHIVE_SQL = f"SELECT * FROM tweets UNION ({TWEET_CSV_INGEST_SQL})"
+
 TWEET_STREAM_INGEST_SQL = TWEET_CSV_INGEST_SQL
 
 TRENDING_TAGS_FROM_EXPORT_SQL = f"""

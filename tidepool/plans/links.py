@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidepool.functions.text import split_literal
 from tidepool.operators import graph as G
 from tidepool.session import scratch_path
 from tidepool.sources.lines import read_text_lines, stage_line_files
@@ -129,6 +130,30 @@ def pagerank_round_trace(spark: SparkSession, data_dir: str, rounds: int = ROUND
     )
 
 
+def pagerank_small_graph(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """The rank rounds of a small link table, whose ranks can be checked as exact fractions."""
+    return G.rank_trace(G.adjacency(load_table(spark, data_dir, "small_link_lines")), rounds)
+
+
+def account_ranks(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Accounts of the feed ranked by who mentions whom, by the rounds used for pages.
+
+    Each account passes its rank on to the distinct accounts it mentions in any post. A
+    mention is a row of its own, so an account that mentions very many is no single row.
+    """
+    posts = load_table(spark, data_dir, "tweets", ["user_name", "user_mention_names"]).where(
+        F.col("user_name").isNotNull()
+    )
+    mentions = posts.select(
+        F.col("user_name").alias("src"), F.explode(split_literal("user_mention_names", ",")).alias("dst")
+    ).where(F.col("dst") != "").distinct()
+    degrees = mentions.groupBy("src").agg(F.count("*").alias("d"))
+    lines = mentions.join(degrees, "src").select("src", F.array("dst").alias("targets"), "d")
+    accounts = posts.select(F.col("user_name").alias("src"), split_literal("user_mention_names", ",").alias("targets"))
+    ranks = G.pagerank(accounts, rounds, lines=lines)
+    return ranks.select(F.col("node").alias("account"), "rank").orderBy(F.desc("rank"), "account")
+
+
 def top_ranked_pages(
     spark: SparkSession, data_dir: str, rounds: int = ROUNDS, k: int = TOP_K
 ) -> DataFrame:
@@ -201,7 +226,7 @@ FROM edges e JOIN r0 ON e.src = r0.node
 """
 
 
-def _rank_rounds_sql(rounds: int) -> str:
+def _rank_rounds_sql(rounds: int, edges: str = _EDGES) -> str:
     """SQL with one CTE per round, ``r0`` .. ``r<rounds>``, each a join and a sum."""
     ctes = [
         "r0 AS (SELECT src AS node, 1.0::DOUBLE / (SELECT count(DISTINCT src) FROM adj) "
@@ -212,7 +237,7 @@ def _rank_rounds_sql(rounds: int) -> str:
             f"r{r} AS (SELECT e.dst AS node, sum(p.rank / e.out_degree) AS rank "
             f"FROM edges e JOIN r{r - 1} p ON e.src = p.node GROUP BY e.dst)"
         )
-    return _EDGES + ", " + ",\n".join(ctes) + "\n"
+    return edges + ", " + ",\n".join(ctes) + "\n"
 
 
 RANKED_PAGES_SQL = _rank_rounds_sql(ROUNDS) + f"SELECT node, rank FROM r{ROUNDS} ORDER BY rank DESC, node"
@@ -221,6 +246,23 @@ PAGERANK_ROUND_TRACE_SQL = _rank_rounds_sql(ROUNDS) + " UNION ALL ".join(
     f"SELECT {r}::INTEGER AS round, node, rank FROM r{r}" for r in range(ROUNDS + 1)
 )
 
+PAGERANK_SMALL_GRAPH_SQL = PAGERANK_ROUND_TRACE_SQL.replace("FROM link_lines", "FROM small_link_lines")
+
+_MENTIONS = """
+WITH adj AS (
+  SELECT DISTINCT user_name AS src FROM tweets WHERE user_name IS NOT NULL
+), mentions AS (
+  SELECT DISTINCT user_name AS src, unnest(string_split(user_mention_names, ',')) AS dst
+  FROM tweets WHERE user_name IS NOT NULL
+), edges AS (
+  SELECT src, dst, count(*) OVER (PARTITION BY src) AS out_degree FROM mentions WHERE dst <> ''
+)
+"""
+
+ACCOUNT_RANKS_SQL = _rank_rounds_sql(ROUNDS, _MENTIONS) + (
+    f"SELECT node AS account, rank FROM r{ROUNDS} ORDER BY rank DESC, account"
+)
+
 TOP_RANKED_PAGES_SQL = _rank_rounds_sql(ROUNDS) + f"""
 SELECT row_number() OVER (ORDER BY rank DESC, node)::INTEGER AS position, node, rank
 FROM r{ROUNDS} ORDER BY position LIMIT {TOP_K}

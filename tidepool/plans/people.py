@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.session import scratch_path
 from tidepool.sources.csv import parse_csv_lines, string_schema
 from tidepool.sources.lines import drop_header_lines, file_headers, is_blank, with_headers
 from tidepool.sources.tables import load_table
@@ -140,15 +141,15 @@ def header_positions(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, i
     return spark.createDataFrame(rows, schema), max((len(_header_names(h)) for h in headers), default=1)
 
 
-def load_register(lines: DataFrame) -> DataFrame:
+def register_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
     """The register read as real CSV: quotes honoured, fields bound by their file's header.
 
     Header and blank lines are not records; missing trailing fields and empty fields are
-    NULL; extra fields are ignored; values are not trimmed; ``height`` is a bigint, NULL
-    unless it is an integer. Each line is parsed once under generic field names, and the
-    wanted fields are picked by the positions its own file's header gives them.
+    NULL; extra fields are ignored; values are text and not trimmed. Each line is parsed
+    once under generic field names, and the wanted fields are picked by the positions its
+    own file's header gives them.
     """
-    positions, width = header_positions(lines, REGISTER_COLUMNS)
+    positions, width = header_positions(lines, columns)
     records = with_headers(lines).where(
         (F.col("line") != F.col("header")) & ~is_blank("line")
     )
@@ -160,13 +161,13 @@ def load_register(lines: DataFrame) -> DataFrame:
     fields = parsed.select(
         "header", F.array(*[F.col(c) for c in generic]).alias("_fields")
     ).join(F.broadcast(positions), "header")
-    picked = {c: F.get(F.col("_fields"), F.col(f"`{c}`")) for c in REGISTER_COLUMNS}
-    height = picked["height"]
-    height = F.when(height.rlike("^[+-]?[0-9]+$"), height.try_cast("long"))
-    return fields.select(
-        *[picked[c].alias(c) for c in REGISTER_COLUMNS if c != "height"],
-        height.alias("height"),
-    )
+    return fields.select(*[F.get(F.col("_fields"), F.col(f"`{c}`")).alias(c) for c in columns])
+
+
+def load_register(lines: DataFrame) -> DataFrame:
+    """The register's main columns; ``height`` is a bigint, NULL unless it is an integer."""
+    height = F.when(F.col("height").rlike("^[+-]?[0-9]+$"), F.col("height").try_cast("long"))
+    return register_fields(lines, REGISTER_COLUMNS).withColumn("height", height)
 
 
 def people_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +175,53 @@ def people_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_register(load_table(spark, data_dir, "people_csv"))
 
 
+# What the values of each type look like, narrowest type first.
+TYPE_PATTERNS = {
+    "int": r"^[+-]?[0-9]+$",
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "boolean": r"^(?i:true|false)$",
+}
+
+
+def infer_types(rows: DataFrame) -> dict[str, str]:
+    """The narrowest type that fits every value of each text column, found in one pass."""
+    fits = rows.agg(*[
+        F.bool_and(F.when(
+            F.col(f"`{c}`").isNotNull(),
+            F.col(f"`{c}`").rlike(pattern) & F.col(f"`{c}`").try_cast(kind).isNotNull(),
+        ))
+        for c in rows.columns for kind, pattern in TYPE_PATTERNS.items()
+    ]).first()
+    n = len(TYPE_PATTERNS)
+    return {
+        c: next((kind for kind, fit in zip(TYPE_PATTERNS, fits[i * n:(i + 1) * n]) if fit), "string")
+        for i, c in enumerate(rows.columns)
+    }
+
+
+def people_inferred_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the register with names from its header and types from its values; report both.
+
+    The typed table is stored as Parquet at ``path``. An empty register has no columns.
+    """
+    lines = load_table(spark, data_dir, "people_csv")
+    headers = [r.header for r in file_headers(lines).select("header").distinct().sort("header").collect()]
+    names = list(dict.fromkeys(name for header in headers for name in _header_names(header)))
+    if not names:
+        return spark.createDataFrame([], "name string, type string, filled bigint")
+    rows = register_fields(lines, names)
+    types = infer_types(rows)
+    path = path or scratch_path(spark, "register")
+    rows.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in types.items()]).write.parquet(path)
+    report = F.array(*[
+        F.struct(F.lit(c).alias("name"), F.lit(kind).alias("type"), F.count(F.col(f"`{c}`")).alias("filled"))
+        for c, kind in types.items()
+    ])
+    return spark.read.parquet(path).agg(report.alias("columns")).select(F.inline("columns"))
+
+
 _SPLIT_REGISTER = """
 WITH headers AS (
   SELECT file, arg_min(line, line_no) AS header FROM people_csv GROUP BY file

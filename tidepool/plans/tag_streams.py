@@ -19,6 +19,8 @@ order, so a row is late only when the feed itself delivered it late.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,12 +173,30 @@ def trending_tags_stream_append(
     return spark.read.parquet(f"{work}/result").orderBy("window_start", "n", "tag")
 
 
-def latest_per_key(updates: DataFrame) -> DataFrame:
-    """The keyed table: for each window and tag, the count of its latest update."""
-    return updates.groupBy("window_start", "tag").agg(
-        F.max_by("window_end", "batch_id").alias("window_end"),
-        F.max_by("n", "batch_id").alias("n"),
-    ).select("window_start", "window_end", "tag", "n")
+def upsert(table: str, changes: DataFrame, batch_id: int) -> None:
+    """Store the keyed table as it is after a batch: changed counts replace earlier ones.
+
+    Two folders take turns. Each batch rewrites one from the other, so a batch that is run
+    again gives the same table, and history takes no space.
+    """
+    changes = changes.persist()
+    try:
+        rows = changes
+        if batch_id:
+            before = changes.sparkSession.read.schema(changes.schema).parquet(
+                f"{table}/turn={(batch_id - 1) % 2}")
+            rows = before.join(changes, ["window_start", "tag"], "left_anti").unionByName(changes)
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{table}/turn={batch_id % 2}")
+    finally:
+        changes.unpersist()
+
+
+def keyed_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table as the latest batch left it."""
+    rows = spark.read.parquet(table)
+    latest = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == latest).select("window_start", "window_end", "tag", "n")
 
 
 def trending_tags_stream_update(
@@ -185,22 +205,15 @@ def trending_tags_stream_update(
 ) -> DataFrame:
     """Window counts upserted into a table keyed by window and tag, trigger by trigger.
 
-    Each trigger appends only the changed counts, tagged with the batch id, to an update
-    log (a rerun of a batch overwrites its own folder, so retries are idempotent); the
-    keyed table is the latest update per key. Writes cost the size of the changes, not
-    of the table.
+    Reading the table costs its own size, however many triggers have changed it.
     """
     work = work or scratch_path(spark, "trending_update")
     tweets = load_table(spark, data_dir, "tweets")
-    log = f"{work}/updates"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").parquet(f"{log}/batch={batch_id}")
+    table = f"{work}/table"
 
     def writer():
         counts = _windowed(spark, f"{work}/watched", tweets.schema, None)
-        return (counts.writeStream.outputMode("update").foreachBatch(upsert)
+        return (counts.writeStream.outputMode("update").foreachBatch(partial(upsert, table))
                 .option("checkpointLocation", f"{work}/checkpoint"))
 
     rows = arrival_slices(tweets, n_files).persist()
@@ -209,5 +222,4 @@ def trending_tags_stream_update(
                           spark, state_partitions)
     finally:
         rows.unpersist()
-    updates = spark.read.option("recursiveFileLookup", "true").parquet(log)
-    return latest_per_key(updates).orderBy("window_start", "n", "tag")
+    return keyed_table(spark, table).orderBy("window_start", "n", "tag")

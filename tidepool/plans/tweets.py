@@ -87,6 +87,19 @@ def tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("tag"))
 
 
+def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tags are used together: for every two tags, the posts that carry both."""
+    posts = load_table(spark, data_dir, "tweets", ["tweet_id", "hashtags"])
+    tags = F.array_distinct(split_literal("hashtags", ","))
+    firsts = posts.select("tweet_id", tags.alias("tags")).select("*", F.explode("tags").alias("tag_a"))
+    pairs = firsts.select(
+        "tweet_id", "tag_a",
+        F.explode(F.filter("tags", lambda tag: tag > F.col("tag_a"))).alias("tag_b"),
+    )
+    counts = pairs.distinct().groupBy("tag_a", "tag_b").agg(F.count("tweet_id").alias("posts"))
+    return counts.orderBy(F.desc("posts"), "tag_a", "tag_b")
+
+
 def likes_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean likes per post language; NULL language is a group of its own."""
     tweets = load_table(spark, data_dir, "tweets", ["lang", "likes"])
@@ -191,6 +204,18 @@ TAG_TOTALS_SQL = _TAG_OCCURRENCES + """
 SELECT tag, count(*)::BIGINT AS n FROM tags GROUP BY tag ORDER BY n DESC, tag
 """
 
+TAG_PAIRS_SQL = """
+WITH posts AS (
+  SELECT tweet_id, string_split(hashtags, ',') AS tags FROM tweets WHERE hashtags IS NOT NULL
+), firsts AS (
+  SELECT tweet_id, tags, unnest(tags) AS tag_a FROM posts
+), pairs AS (
+  SELECT tweet_id, tag_a, unnest(tags) AS tag_b FROM firsts
+)
+SELECT tag_a, tag_b, count(DISTINCT tweet_id)::BIGINT AS posts FROM pairs
+WHERE tag_a < tag_b GROUP BY tag_a, tag_b ORDER BY posts DESC, tag_a, tag_b
+"""
+
 LIKES_BY_LANG_SQL = """
 SELECT lang, avg(likes)::DOUBLE AS avg_likes FROM tweets GROUP BY lang
 ORDER BY avg_likes DESC NULLS LAST, lang ASC NULLS FIRST
