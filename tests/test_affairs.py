@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -31,8 +33,9 @@ def test_split_is_complete_and_repeatable(spark, sf001):
 
 
 def test_random_split_covers_every_row_once(spark, sf001):
-    r = S.affairs_random_split(spark, sf001)
-    assert r.count() == S.load_table(spark, sf001, "affairs_survey").count()
+    ids = [r.id for r in S.affairs_random_split(spark, sf001).collect()]
+    survey = S.load_table(spark, sf001, "affairs_survey").select("id").collect()
+    assert Counter(ids) == Counter(r.id for r in survey)
 
 
 def _mle(X, y, iters=60):
