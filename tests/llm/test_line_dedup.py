@@ -34,6 +34,19 @@ def test_later_runs_go_and_the_first_stays(spark):
     assert out[7] == parts[0]
 
 
+def test_whole_runs_go_whatever_surrounds_them(spark):
+    rows, n = [], 60
+    for k in range(n):
+        run = [words(f"r{k}x", 40), words(f"s{k}x", 40)]
+        for copy in (0, n):
+            own = [words(f"{side}{k + copy}x", 10) for side in "ab"]
+            rows.append((k + copy, "\n".join([own[0], *run, own[1]])))
+    out = cleaned(spark, rows)
+    for k in range(n):
+        assert out[k] == rows[2 * k][1]
+        assert out[k + n] == "\n".join([words(f"a{k + n}x", 10), words(f"b{k + n}x", 10)])
+
+
 def test_periodic_lines_keep_one_copy(spark):
     a, b = words("a", 30), words("b", 30)
     out = cleaned(spark, [(1, "\n".join([a, b] * 6)), (2, "\n".join([b, a] * 4)), (None, a), (3, None), (4, "")])

@@ -30,28 +30,35 @@ FINGERPRINTS = """fp long, id long, text_hash long, at int, n int, before array<
 after array<long>"""
 
 
-def winnow(words: list[int], hashes: np.ndarray, noise: int, sure: int) -> dict[int, tuple[int, int]]:
-    """The fingerprints of a text's lines: first line -> (line after the last, hash).
-
-    ``words`` and ``hashes`` are those of its lines that have a word.
+def winnow(
+    words: list[int], hashes: np.ndarray, noise: int, sure: int
+) -> dict[int, tuple[int, int, int, int]]:
+    """The fingerprints of a text's lines: first line -> (line after the last, hash, lo, hi).
+
+    ``words`` and ``hashes`` are those of its lines that have a word. The fingerprint speaks for
+    the lines ``lo`` to ``hi - 1``: those of every window that chose it, and those behind that
+    are too few to fill the next window. So each line of a run of ``sure`` words is spoken for
+    by a fingerprint inside that run.
     """
     total = [0, *accumulate(words)]
     ends = [bisect_left(total, t + noise) for t in total[:-1]]
     keys = [xxhash.xxh64_intdigest(hashes[i:end].tobytes()) for i, end in enumerate(ends)]
+    limits = [*(bisect_left(total, t + sure) for t in total[:-1]), len(total)]
     chosen = {}
-    for i, t in enumerate(total[:-1]):
-        if (limit := bisect_left(total, t + sure)) == len(total):
+    for i, limit in enumerate(limits):
+        if limit == len(total):
             break
         key, j = min((keys[j], j) for j in range(i, limit) if ends[j] <= limit)
-        chosen[j] = ends[j], key
+        lo = chosen[j][2] if j in chosen else i
+        chosen[j] = ends[j], key, lo, max(limit, limits[i + 1] - 1)
     return chosen
 
 
 def fingerprints(docs: DataFrame, noise: int, sure: int) -> DataFrame:
-    """Every fingerprint with its document, place, and the lines up to the next ones.
+    """Every fingerprint with its document, place, and the lines around it.
 
-    ``before`` (nearest line first) and ``after`` hold the hashes of the lines between this
-    fingerprint and its neighbours: ``sure`` words or so at most, whatever the text's length.
+    ``before`` (nearest line first) and ``after`` hold the hashes of the other lines that it
+    speaks for, whatever other fingerprints lie there: about ``sure`` words each at most.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,11 +68,9 @@ def fingerprints(docs: DataFrame, noise: int, sure: int) -> DataFrame:
                 lines = [(len(w), x) for x in text.split(b"\n") if (w := x.split())]
                 hashes = np.array([xxhash.xxh64_intdigest(x) for _, x in lines], np.uint64)
                 hashes = hashes.view(np.int64)
-                chosen = sorted(winnow([n for n, _ in lines], hashes, noise, sure).items())
-                ends = [0, *(end for _, (end, _) in chosen)]
-                starts = [*(start for start, _ in chosen), len(lines)]
-                for k, (at, (end, key)) in enumerate(chosen):
-                    before, after = hashes[ends[k]:at][::-1], hashes[end:starts[k + 1]]
+                chosen = winnow([n for n, _ in lines], hashes, noise, sure)
+                for at, (end, key, lo, hi) in chosen.items():
+                    before, after = hashes[lo:at][::-1], hashes[end:hi]
                     rows.append((key, id_, text_hash, at, end - at, before, after))
             out = pd.DataFrame(rows, columns=["fp", "id", "text_hash", "at", "n", "before", "after"])
             out["fp"] = out["fp"].astype("uint64").to_numpy().view(np.int64)
