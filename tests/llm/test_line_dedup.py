@@ -1,4 +1,5 @@
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -47,6 +48,49 @@ def test_whole_runs_go_whatever_surrounds_them(spark):
         assert out[k + n] == "\n".join([words(f"a{k + n}x", 10), words(f"b{k + n}x", 10)])
 
 
+def test_a_common_line_does_not_hide_the_passage_around_it(spark):
+    rows, n = [(-1, "\n".join(words(f"c{k}x", 50) for k in range(40)))], 40
+    for k in range(n):
+        passage = [words(f"a{k}x", 20), words(f"c{k}x", 50), words(f"b{k}x", 20)]
+        for i in (k, k + n):
+            rows.append((i, "\n".join([words(f"s{i}x", 60), *passage, words(f"t{i}x", 60)])))
+    out = cleaned(spark, rows)
+    for k in range(n):
+        assert out[k + n] == "\n".join([words(f"s{k + n}x", 60), words(f"t{k + n}x", 60)])
+        assert [x.split()[0] for x in out[k].split("\n")] == [f"s{k}x0", f"a{k}x0", f"b{k}x0", f"t{k}x0"]
+
+
+def test_every_repeated_run_goes_as_in_a_plain_search(spark):
+    pick = random.Random(5)
+    lines = [words(f"w{i}x", pick.choice([1, 4, 9, 15, 24, 30, 55])) for i in range(40)]
+    passages = [pick.choices(lines, k=pick.randint(2, 9)) for _ in range(30)]
+    texts = []
+    for i in range(250):
+        text = []
+        for k in range(pick.randint(1, 6)):
+            text += pick.choice(passages) if pick.random() < 0.6 else [words(f"own{i}k{k}x", pick.randint(1, 40))]
+        texts.append(text)
+    out = cleaned(spark, [(i, "\n".join(text)) for i, text in enumerate(texts)])
+    runs, seen = set(), set()
+    for i, text in enumerate(texts):
+        repeated = set()
+        for lo in range(len(text)):
+            for hi in range(lo + 1, len(text) + 1):
+                run = tuple(text[lo:hi])
+                if sum(len(x.split()) for x in run) >= 50:
+                    if run in runs:
+                        repeated.update(range(lo, hi))
+                    runs.add(run)
+        kept = out[i].split("\n") if out[i] else []
+        must_stay = [x for k, x in enumerate(text) if x not in seen and x not in text[:k]]
+        may_stay = [x for k, x in enumerate(text) if k not in repeated]
+        rest = iter(may_stay)
+        assert all(x in rest for x in kept), i
+        rest = iter(kept)
+        assert all(x in rest for x in must_stay), i
+        seen.update(text)
+
+
 def test_periodic_lines_keep_one_copy(spark):
     a, b = words("a", 30), words("b", 30)
     out = cleaned(spark, [(1, "\n".join([a, b] * 6)), (2, "\n".join([b, a] * 4)), (None, a), (3, None), (4, "")])

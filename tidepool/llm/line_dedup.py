@@ -3,9 +3,10 @@
 Every stretch of lines of ``noise`` words or more has a hash. Of all stretches within the next
 ``sure`` words only the one of smallest hash is a fingerprint. The choice depends on the
 lines alone, so two copies of a run of ``sure`` words choose the same fingerprint, wherever
-they stand. Each fingerprint is compared with its first occurrence in the corpus, never with
-all others; the match is extended line by line both ways, and the later run is deleted. A
-deleted line always has an equal one earlier in the corpus, so one copy of everything stays.
+they stand. Each fingerprint also has a key for every run that extends it line by line, one
+way or the other. A run whose key occurred earlier in the corpus is deleted: the first place
+of each key is a grouped minimum, so occurrences are never compared in pairs. A deleted line
+always has an equal one earlier in the corpus, so one copy of everything stays.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -54,11 +55,23 @@ def winnow(
     return chosen
 
 
+def run_keys(start: int, side: bytes, hashes: np.ndarray) -> np.ndarray:
+    """A key for each run of lines that begins with the first of ``hashes``, shortest first.
+
+    It stands for the fingerprint ``start`` and the ``side`` of it that the lines are on, too.
+    """
+    state, keys = xxhash.xxh64(side + start.to_bytes(8, "little")), []
+    for line in hashes:
+        state.update(line.tobytes())
+        keys.append(state.intdigest())
+    return np.array(keys, np.uint64).view(np.int64)
+
+
 def fingerprints(docs: DataFrame, noise: int, sure: int) -> DataFrame:
-    """Every fingerprint with its document, place, and the lines around it.
+    """Every fingerprint with its document, place, and the runs that extend it.
 
-    ``before`` (nearest line first) and ``after`` hold the hashes of the other lines that it
-    speaks for, whatever other fingerprints lie there: about ``sure`` words each at most.
+    ``before`` and ``after`` hold the keys of the runs that extend it by one line, two lines and
+    so on, up to the last line it speaks for: about ``sure`` words each way at most.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,7 +83,8 @@ def fingerprints(docs: DataFrame, noise: int, sure: int) -> DataFrame:
                 hashes = hashes.view(np.int64)
                 chosen = winnow([n for n, _ in lines], hashes, noise, sure)
                 for at, (end, key, lo, hi) in chosen.items():
-                    before, after = hashes[lo:at][::-1], hashes[end:hi]
+                    before = run_keys(key, b"<", hashes[lo:at][::-1])
+                    after = run_keys(key, b">", hashes[end:hi])
                     rows.append((key, id_, text_hash, at, end - at, before, after))
             out = pd.DataFrame(rows, columns=["fp", "id", "text_hash", "at", "n", "before", "after"])
             out["fp"] = out["fp"].astype("uint64").to_numpy().view(np.int64)
@@ -83,34 +97,34 @@ def fingerprints(docs: DataFrame, noise: int, sure: int) -> DataFrame:
     ).mapInPandas(scan, FINGERPRINTS)
 
 
-def common_start(a: Column, b: Column) -> Column:
-    """How many leading elements of two arrays are equal."""
-    differs = F.array_position(
-        F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), F.lit(False)
-    )
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
-
-
 def repeated_runs(docs: DataFrame, noise: int, sure: int) -> DataFrame:
     """Per document the runs to delete: ``doc`` and ``runs``, pairs of line numbers.
 
     Only lines with a word are counted; the second number is that of the line after the run.
     """
     marks = stored(fingerprints(docs, noise, sure), "line-dedup-fingerprints", batch_rows=1000)
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "at")
+    shared = marks.groupBy("fp").agg(F.count("*").alias("uses")).where("uses > 1")
+    end = F.col("at") + F.col("n")
+    runs = marks.join(shared, "fp", "left_semi").select(
+        F.struct(F.col("id").isNull().alias("last"), "id", "text_hash", "at").alias("place"),
+        F.inline(F.concat(
+            F.array(F.struct(F.col("fp").alias("key"), F.col("at").alias("lo"), end.alias("hi"))),
+            F.transform("before", lambda key, i: F.struct(
+                key.alias("key"), (F.col("at") - i - 1).alias("lo"), end.alias("hi"))),
+            F.transform("after", lambda key, i: F.struct(
+                key.alias("key"), F.col("at").alias("lo"), (end + i + 1).alias("hi"))),
+        )),
+    )
     firsts = (
-        marks.groupBy("fp")
-        .agg(F.min(F.struct(place.alias("place"), "before", "after")).alias("first"), F.count("*").alias("uses"))
+        runs.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
         .where("uses > 1")
     )
-    later = marks.join(firsts, "fp").where(place != F.col("first.place"))
-    return later.select(
-        F.struct("id", "text_hash").alias("doc"),
-        F.struct(
-            (F.col("at") - common_start(F.col("before"), F.col("first.before"))).alias("lo"),
-            (F.col("at") + F.col("n") + common_start(F.col("after"), F.col("first.after"))).alias("hi"),
-        ).alias("run"),
-    ).groupBy("doc").agg(F.collect_set("run").alias("runs"))
+    return (
+        runs.join(firsts, "key").where(F.col("place") != F.col("first"))
+        .groupBy("place").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        .groupBy(F.struct("place.id", "place.text_hash").alias("doc"))
+        .agg(F.collect_set(F.struct("lo", "hi")).alias("runs"))
+    )
 
 
 @pandas_udf(StringType())
