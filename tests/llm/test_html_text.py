@@ -30,6 +30,16 @@ def test_a_page_without_marked_parts():
     assert main_text(page) == f"{LONG.strip()}\nshort\n{LONG.strip()}"
 
 
+def test_an_unmarked_article_in_many_parts_is_kept_whole():
+    menu = "<div><a href=/>Home</a></div>" * 6
+    advert = "<div class=ad>" + "<div><p>Buy now</p></div>" * 5 + "</div>"
+    parts = [f"{k} {LONG.strip()}" for k in range(4)]
+    wrapped = [f"<div><div><p>{p}</p></div></div>" for p in parts]
+    article = "".join([*wrapped[:2], advert, wrapped[2], menu, wrapped[3], advert, "<div><p>The end.</p></div>"])
+    page = f"<div>Site</div><nav>{menu}</nav>{article}{menu}<div>(c) us</div>"
+    assert main_text(page) == "\n".join([*parts, "The end."])
+
+
 def test_given_pages(spark, data_root, odd):
     data_dir = os.path.join(data_root, "sf0.01")
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_dir}/pages.parquet").collect()}

@@ -1,10 +1,10 @@
 """The main text of web pages, found by the distribution of text over their lines.
 
 Markup is stripped, one line per block element, and menus, adverts and other parts that their
-element names or classes give away count as empty lines. The lengths of the lines are then
-summed over a sliding window. Where the sum surges the article starts, where it dives to
-nothing it ends, and the text between is kept. In a page that marks its article, only that
-element's lines have a length, so a short article isn't lost to a long advert beside it.
+element names or classes give away are emptied. The lengths of the lines are then summed over
+a sliding window. Where the sum surges text starts, where it dives to nothing it ends, and all
+text between such points is kept. In a page that marks its article, that element's lines are
+the text, so a short article isn't lost to a long advert beside it.
 """
 
 from __future__ import annotations
@@ -50,27 +50,31 @@ SIDE_WORDS = re.compile(
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
     """Text, length outside links, and whether it is in an article, for each line of a page.
 
-    Lines of side parts are returned as empty.
+    Lines of side parts are returned as empty; lines without any text are left out.
     """
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     linked = position = 0
+    emptied = False
     open_: list[tuple[str, bool]] = []  # element, and whether it is a side part
 
     def add(piece: str) -> None:
-        nonlocal linked
-        if piece and not any(side for _, side in open_):
+        nonlocal linked, emptied
+        if any(side for _, side in open_):
+            emptied = emptied or bool(piece.strip())
+        elif piece:
             text.append(piece)
             if any(name == "a" for name, _ in open_):
                 linked += len(piece)
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, emptied
         words = " ".join(unescape("".join(text)).split())
         main = any(name in ("article", "main") for name, _ in open_)
-        lines.append((words, max(0, len(words) - linked), main))
+        if words or emptied:
+            lines.append((words, max(0, len(words) - linked), main))
         text.clear()
-        linked = 0
+        linked, emptied = 0, False
 
     for token in TOKEN.finditer(html):
         add(html[position:token.start()])
@@ -102,33 +106,25 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str | None, window: int = 3, surge: int = 80) -> str:
     """The article of a page: its blocks in page order, one per line.
 
-    Where the page has no ``article`` or ``main`` element, the text starts at the first line
-    from which ``window`` lines hold ``surge`` characters outside links and ends before the
-    next ``window`` lines without any; of several such stretches the longest is taken, and all
-    lines if none surges.
+    Where the page has no ``article`` or ``main`` element, text starts at each line from which
+    ``window`` lines hold ``surge`` characters outside links, and ends before the next
+    ``window`` lines without any. Side parts keep text from starting before them but don't end
+    it, as adverts stand inside articles too. All lines are taken if none surges.
     """
     lines = page_lines(html or "")
-    marked = any(main and text for text, _, main in lines)
-    if marked:
-        # Within the article each character counts, in a link or not.
-        lengths, surge = [len(text) * main for text, _, main in lines], 1
-    else:
-        lengths = [length for _, length, _ in lines]
-    sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    stretches, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if start is None and total >= surge and lengths[i]:
-            start = i
-        elif start is not None and total == 0:
-            stretches.append((start, i))
-            start = None
-    if not stretches:
-        stretches = [(0, len(lines))]
-    if not marked:
-        stretches = [max(stretches, key=lambda s: sum(lengths[s[0]:s[1]]))]
-    return "\n".join(
-        text for i, j in stretches for text, _, main in lines[i:j] if text and (main or not marked)
-    )
+    if marked := [text for text, _, main in lines if main and text]:
+        return "\n".join(marked)
+    lengths = [length for _, length, _ in lines]
+    filled = [i for i, (text, _, _) in enumerate(lines) if text]
+    kept, inside = [], False
+    for k, i in enumerate(filled):
+        if inside:
+            inside = any(lengths[j] for j in filled[k:k + window])
+        else:
+            inside = lengths[i] > 0 and sum(lengths[i:i + window]) >= surge
+        if inside:
+            kept.append(i)
+    return "\n".join(lines[i][0] for i in kept or filled)
 
 
 def extract(html: Column) -> Column:
