@@ -53,6 +53,22 @@ def test_overlap_equals_a_plain_search(spark, tmp_path):
     assert result(spark, tmp_path, docs, items) == plain_overlap(docs, items)
 
 
+def test_changed_passages_are_found_by_their_rarest_terms(spark):
+    # Made-up passages: every fourth word changed, a word inserted after every third, or shuffled apart.
+    item = [f"a{i}" for i in range(60)]
+    changed = [f"new{i}" if i % 4 == 3 else w for i, w in enumerate(item)]
+    inserted = [x for i, w in enumerate(item[13:39]) for x in ([w, f"in{i}"] if i % 3 == 2 else [w])]
+    apart = [x for w in item for x in [w, *["gap"] * 12]]
+    texts = {1: ["start"] * 50 + changed + ["end"] * 50, 2: inserted, 3: apart, 4: item[:4], 5: item, 6: None}
+    docs = spark.createDataFrame([(i, t and " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, "gap end"), (9, None)], "item_id long, text string")
+    found = {r.doc.id: r for r in D.close_passages(docs, items).collect()}
+    assert {(i, r.item_id) for i, r in found.items()} == {(1, "7"), (2, "7"), (5, "7")}
+    assert 50 <= found[1].lo < found[1].hi <= 110
+    exact = {r.doc.id: r.n_hit for r in D.contamination(docs, items.where("item_id = 7")).collect()}
+    assert exact == {1: 0, 2: 0, 3: 0, 4: 0, 5: 60, 6: 0}
+
+
 def test_given_tables(spark, data_root, odd):
     for data_dir in (os.path.join(data_root, "sf0.01"), odd):
         docs = [tuple(r) for r in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()]

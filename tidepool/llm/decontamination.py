@@ -6,6 +6,9 @@ rarest term: that term's postings give the few places where the phrase could sta
 second rarest term's postings, shifted by their distance, confirm nearly all of them, and
 only then are the remaining terms looked up. Frequent terms are thus never joined with each
 other, and postings are spread over tasks by document and position, not by term.
+
+A passage with words changed or inserted has no such phrase. It is found, from the same
+postings, where enough of its rarest terms stand close together.
 """
 
 from __future__ import annotations
@@ -113,6 +116,79 @@ def phrase_matches(index: DataFrame, words: DataFrame, length: int) -> DataFrame
     )
 
 
+def passage_terms(words: DataFrame, index: DataFrame, length: int, rarest: int) -> DataFrame:
+    """Rows ``item, s, term``: the ``rarest`` terms of every passage that documents have.
+
+    Passages have ``2 * length`` words and start every ``length`` words of an item; the last one,
+    or the only one of a short item, may have fewer. Terms of the same order of magnitude are
+    equally rare: a word that one of two copies has changed would else seem the rarer one.
+    """
+    counts = index.groupBy("term").agg(F.count("*").alias("df"))
+    block = F.floor(F.col("q") / length) * length
+    by_rarity = Window.partitionBy("item", "s").orderBy(
+        F.floor(F.log10("df")), F.xxhash64("term"), "term"
+    )
+    return (
+        words.select("item", "n", "term", F.explode(F.array(block, block - length)).alias("s"))
+        .where((F.col("s") == 0) | (F.col("s") > 0) & (F.col("s") + length < F.col("n")))
+        .distinct().join(counts, "term")
+        .withColumn("rank", F.row_number().over(by_rarity))
+        .where(F.col("rank") <= rarest).select("item", "s", "term")
+    )
+
+
+def proximity_matches(
+    index: DataFrame, words: DataFrame, length: int, rarest: int, enough: int
+) -> DataFrame:
+    """Every stretch of a document that holds enough of the rarest terms of an item's passage.
+
+    Rows ``doc, item, lo, hi``: the words ``lo`` to ``hi - 1`` of the document. A stretch has at
+    most ``3 * length`` words and ``enough`` different terms; overlapping ones are joined.
+    """
+    plan = stored(passage_terms(words, index, length, rarest), "decontamination-passages")
+    ahead = Window.partitionBy("doc", "item", "s").orderBy("pos").rangeBetween(0, 3 * length - 1)
+    found = (
+        index.join(broadcast_if_bounded(plan), "term")
+        .select(
+            "doc", "item", F.col("pos").alias("lo"), (F.max("pos").over(ahead) + 1).alias("hi"),
+            F.size(F.collect_set("term").over(ahead)).alias("n_terms"),
+        )
+        .where(F.col("n_terms") >= enough)
+    )
+    along = Window.partitionBy("doc", "item").orderBy("lo", "hi")
+    before = F.max("hi").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("new", F.coalesce(F.col("lo") >= before, F.lit(True)).cast("int"))
+        .withColumn("stretch", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc", "item", "stretch").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        .drop("stretch")
+    )
+
+
+def indexed(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The words of the items, and the index of the documents for them."""
+    words = stored(item_terms(items), "decontamination-items")
+    end = docs.sparkSession.createDataFrame([(END,)], "term string")
+    wanted = words.select("term").distinct().union(end)
+    return words, stored(postings(docs, wanted), "decontamination-index")
+
+
+def close_passages(
+    docs: DataFrame, items: DataFrame, length: int = 13, rarest: int = 8, enough: int = 5
+) -> DataFrame:
+    """Stretches of documents that resemble a benchmark passage, word for word or changed.
+
+    Columns ``doc`` (id and text hash), ``item_id``, ``lo`` and ``hi`` (the stretch is the words
+    ``lo`` to ``hi - 1``). ``enough`` of a passage's ``rarest`` terms must lie within
+    ``3 * length`` words, in any order. Passages with fewer different terms than ``enough`` say
+    too little when taken apart; ``contamination`` finds them word for word.
+    """
+    words, index = indexed(docs, items)
+    return proximity_matches(index, words, length, rarest, enough).join(
+        broadcast_if_bounded(words.select("item", "item_id").distinct()), "item"
+    ).select("doc", "item_id", "lo", "hi")
+
+
 def contamination(
     docs: DataFrame, items: DataFrame, length: int = 13, min_percent: int = 5
 ) -> DataFrame:
@@ -124,11 +200,7 @@ def contamination(
     matches nothing; an item with a NULL id makes hits but isn't listed. Repeated rows are
     judged alike and all returned; empty tables give an empty or clean result.
     """
-    words = stored(item_terms(items), "decontamination-items")
-    end = docs.sparkSession.createDataFrame([(END,)], "term string")
-    index = stored(
-        postings(docs, words.select("term").distinct().union(end)), "decontamination-index"
-    )
+    words, index = indexed(docs, items)
     before = Window.partitionBy("doc").orderBy("lo", "hi", "item").rowsBetween(
         Window.unboundedPreceding, -1
     )
