@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "tweets", "tweet_export_lines", "link_lines", "small_link_lines", "people_csv", "allstar_appearances",
     "team_seasons", "heart_training", "heart_testing", "affairs_survey", "temperature_readings",
+    "events", "orders", "customer", "nation",
 ]
 
 

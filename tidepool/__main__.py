@@ -14,10 +14,13 @@ import inspect
 import sys
 
 from tidepool.plans import (
-    affairs, allstars, export, heart, links, orders, people, tag_streams, temperature, tweets,
+    affairs, allstars, events, export, feed_totals, heart, links, orders, people, tag_streams,
+    temperature, tweets,
 )
 
-PLAN_MODULES = [tweets, temperature, people, allstars, links, export, heart, affairs, tag_streams, orders]
+PLAN_MODULES = [
+    tweets, temperature, people, allstars, links, export, heart, affairs, tag_streams, orders, events, feed_totals,
+]
 
 
 def jobs() -> dict[str, object]:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -36,22 +37,27 @@ def file_stream(
     )
 
 
+#: Keeps large state on disk, and is the only store for custom state with timers.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def _shuffle_partitions(spark: SparkSession | None, n: int | None):
-    if spark is None or n is None:
-        yield
-        return
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+def _settings(spark: SparkSession | None, wanted: dict[str, int | str | None]):
+    """Settings that hold while a query starts; None leaves one as it is."""
+    wanted = {k: str(v) for k, v in wanted.items() if spark is not None and v is not None}
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def drain(
     writer: DataStreamWriter, spark: SparkSession | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, state_store: str | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` on everything available now and wait until it is processed.
 
@@ -61,7 +67,10 @@ def drain(
     around ``start()`` - the query copies the session's settings then - and the
     session's own value is restored at once.
     """
-    with _shuffle_partitions(spark, state_partitions):
+    with _settings(spark, {
+        "spark.sql.shuffle.partitions": state_partitions,
+        "spark.sql.streaming.stateStore.providerClass": state_store,
+    }):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
@@ -85,3 +94,45 @@ def run_with_arrivals(
         arrive()
         runs.append(drain(make_writer(), spark, state_partitions))
     return runs
+
+
+def run_portions(
+    table: DataFrame, work: str, n: int, make_writer: Callable[..., DataStreamWriter],
+    closing: DataFrame | None = None, streams: int = 1, files_per_trigger: int = 1000,
+) -> None:
+    """Run a stream over a table that arrives in ``n`` portions, restarted from its checkpoint for each.
+
+    The portions are staged in one job that deals out the rows as they come, so each row is in
+    exactly one, and equal rows are in different ones. A new one arrives by a wider path. The
+    rows of ``closing`` arrive last; with a late enough time they end all waiting for others. ``make_writer`` gets the table as so many
+    ``streams`` of their own.
+    """
+    dealt = F.pmod(F.monotonically_increasing_id(), F.lit(n))
+    table.withColumn("portion", dealt).write.partitionBy("portion").parquet(f"{work}/watched")
+    if closing is not None:
+        closing.write.parquet(f"{work}/watched/portion={n}")
+    for k in range(n + (closing is not None)):
+        arrived = f"{work}/watched/portion={{{','.join(map(str, range(k + 1)))}}}"
+        sources = [
+            file_stream(table.sparkSession, arrived, "parquet", table.schema, files_per_trigger) for _ in range(streams)
+        ]
+        drain(make_writer(*sources).option("checkpointLocation", f"{work}/checkpoint"),
+              table.sparkSession, state_store=STATE_STORE)
+
+
+def store_batch(path: str, job: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """For ``foreachBatch``: store what ``job`` makes of a batch in a folder of the batch's own.
+
+    A batch that is run again overwrites its folder, so nothing is stored twice.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        job(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return store
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that ``store_batch`` has stored under ``path``; none if no batch ever came."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch=none")
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
