@@ -53,6 +53,16 @@ def test_register_types_come_from_all_values(spark, tmp_path):
     assert dict(spark.read.parquet(str(tmp_path / "typed")).dtypes)["day"] == "date"
 
 
+def test_any_header_names(spark, tmp_path):
+    lines = ['header,Height,height,"a,b",`x.y`', "1,72,6-1,true,", "2,73,,false,2.5"]
+    spark.createDataFrame(
+        [("f", k, line) for k, line in enumerate(lines)], "file string, line_no long, line string"
+    ).write.parquet(str(tmp_path / "people_csv.parquet"))
+    got = people.people_inferred_load(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == sorted([
+        ("header", "int", 2), ("Height", "int", 2), ("height", "string", 1), ("a,b", "boolean", 2), ("`x.y`", "double", 1)])
+
+
 def test_cross_validation_scores_every_usable_row_once(spark, sf001):
     folds = affairs.affairs_cross_validation(spark, sf001).collect()
     survey = spark.read.parquet(f"{sf001}/affairs_survey.parquet")

@@ -8,6 +8,8 @@ header's names.
 
 from __future__ import annotations
 
+from csv import reader
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,34 +122,33 @@ REGISTER_COLUMNS = ["playerID", "nameFirst", "nameLast", "birthCountry", "birthS
 
 
 def _header_names(header: str) -> list[str]:
-    return [name.strip('"') for name in header.split(",")]
+    return next(reader([header]), [])
 
 
 def header_positions(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
-    """``(header, <column>...)`` positions of each wanted column under each distinct header,
-    and the widest header's field count.
+    """``header, positions``: where each distinct header has the wanted columns; its widest field count.
 
     Only the distinct header texts (one per file at most, normally one in all) come to
-    the driver; the result is a table with one row per distinct header, so it is
-    broadcast with a known bound. A column missing from a header gets position NULL.
+    the driver. A column missing from a header gets position NULL.
     """
     spark = lines.sparkSession
     headers = [r.header for r in file_headers(lines).select("header").distinct().collect()]
     rows = []
     for header in headers:
-        names = _header_names(header)
-        rows.append([header] + [names.index(c) if c in names else None for c in columns])
-    schema = "header string, " + ", ".join(f"`{c}` int" for c in columns)
-    return spark.createDataFrame(rows, schema), max((len(_header_names(h)) for h in headers), default=1)
+        at = {name: i for i, name in reversed(list(enumerate(_header_names(header))))}
+        rows.append((header, [at.get(c) for c in columns]))
+    positions = spark.createDataFrame(rows, "header string, positions array<int>")
+    return positions, max((len(_header_names(h)) for h in headers), default=1) or 1
 
 
-def register_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """The register read as real CSV: quotes honoured, fields bound by their file's header.
+def register_values(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The register read as real CSV, one array per record: the values of ``columns`` in order.
 
-    Header and blank lines are not records; missing trailing fields and empty fields are
-    NULL; extra fields are ignored; values are text and not trimmed. Each line is parsed
-    once under generic field names, and the wanted fields are picked by the positions its
-    own file's header gives them.
+    Quotes are honoured and fields bound by their file's header. Header and blank lines are not
+    records; missing trailing fields and empty fields are NULL; extra fields are ignored; values
+    are text and not trimmed. Each line is parsed once under generic field names, and the wanted
+    fields are picked by the positions its own file's header gives them, so a column may have
+    any name.
     """
     positions, width = header_positions(lines, columns)
     records = with_headers(lines).where(
@@ -158,10 +159,14 @@ def register_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
         records, string_schema(generic), drop_malformed=False, keep=("header",),
         ignoreLeadingWhiteSpace="false",
     )
-    fields = parsed.select(
-        "header", F.array(*[F.col(c) for c in generic]).alias("_fields")
-    ).join(F.broadcast(positions), "header")
-    return fields.select(*[F.get(F.col("_fields"), F.col(f"`{c}`")).alias(c) for c in columns])
+    fields = parsed.select("header", F.array(*generic).alias("fields")).join(positions, "header")
+    return fields.select(F.transform("positions", lambda at: F.get("fields", at)).alias("values"))
+
+
+def register_fields(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The values of the wanted columns under their names."""
+    values = register_values(lines, columns)
+    return values.select(*(F.col("values")[i].alias(c) for i, c in enumerate(columns)))
 
 
 def load_register(lines: DataFrame) -> DataFrame:
@@ -185,41 +190,44 @@ TYPE_PATTERNS = {
 }
 
 
-def infer_types(rows: DataFrame) -> dict[str, str]:
-    """The narrowest type that fits every value of each text column, found in one pass."""
-    fits = rows.agg(*[
-        F.bool_and(F.when(
-            F.col(f"`{c}`").isNotNull(),
-            F.col(f"`{c}`").rlike(pattern) & F.col(f"`{c}`").try_cast(kind).isNotNull(),
-        ))
-        for c in rows.columns for kind, pattern in TYPE_PATTERNS.items()
+def infer_types(values: DataFrame, n: int) -> list[str]:
+    """The narrowest type that fits each of the ``n`` places of the arrays, found in one pass."""
+    fits = values.agg(*[
+        F.bool_and(F.when(value.isNotNull(), value.rlike(pattern) & value.try_cast(kind).isNotNull()))
+        for value in (F.col("values")[i] for i in range(n)) for kind, pattern in TYPE_PATTERNS.items()
     ]).first()
-    n = len(TYPE_PATTERNS)
-    return {
-        c: next((kind for kind, fit in zip(TYPE_PATTERNS, fits[i * n:(i + 1) * n]) if fit), "string")
-        for i, c in enumerate(rows.columns)
-    }
+    kinds = len(TYPE_PATTERNS)
+    return [
+        next((kind for kind, fit in zip(TYPE_PATTERNS, fits[i * kinds:(i + 1) * kinds]) if fit), "string")
+        for i in range(n)
+    ]
 
 
 def people_inferred_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Load the register with names from its header and types from its values; report both.
 
-    The typed table is stored as Parquet at ``path``. An empty register has no columns.
+    The typed table is stored as Parquet at ``path``. Names may differ in case only; such a table
+    is read with ``spark.sql.caseSensitive``. An empty register has no columns.
     """
     lines = load_table(spark, data_dir, "people_csv")
     headers = [r.header for r in file_headers(lines).select("header").distinct().sort("header").collect()]
     names = list(dict.fromkeys(name for header in headers for name in _header_names(header)))
+    report = "name string, type string, filled bigint"
     if not names:
-        return spark.createDataFrame([], "name string, type string, filled bigint")
-    rows = register_fields(lines, names)
-    types = infer_types(rows)
+        return spark.createDataFrame([], report)
+    values = register_values(lines, names)
+    types = infer_types(values, len(names))
     path = path or scratch_path(spark, "register")
-    rows.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in types.items()]).write.parquet(path)
-    report = F.array(*[
-        F.struct(F.lit(c).alias("name"), F.lit(kind).alias("type"), F.count(F.col(f"`{c}`")).alias("filled"))
-        for c, kind in types.items()
-    ])
-    return spark.read.parquet(path).agg(report.alias("columns")).select(F.inline("columns"))
+    case_sensitive = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        values.select(*[
+            F.col("values")[i].cast(kind).alias(c) for i, (c, kind) in enumerate(zip(names, types))
+        ]).write.parquet(path)
+        filled = spark.read.parquet(path).agg(*[F.count(F.col(f"`{c.replace('`', '``')}`")) for c in names]).first()
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", case_sensitive)
+    return spark.createDataFrame(list(zip(names, types, filled)), report)
 
 
 _SPLIT_REGISTER = """
