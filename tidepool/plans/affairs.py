@@ -17,7 +17,7 @@ from pyspark.sql.types import FloatType, LongType, StringType, StructField, Stru
 from tidepool.functions.hashing import hash_percent
 from tidepool.operators import ml
 from tidepool.session import scratch_path
-from tidepool.sources.csv import ROUND_TRIP
+from tidepool.sources.csv import ROUND_TRIP, escape_text, unescape_text
 from tidepool.sources.shards import write_shards
 from tidepool.sources.tables import load_table
 from tidepool.streaming.files import drain, file_stream
@@ -169,18 +169,18 @@ def affairs_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5)
 def stage_test_files(survey: DataFrame, path: str, n_files: int = TEST_FILES) -> str:
     """Write the held-out rows, all ten columns, as ``n_files`` CSV files with headers.
 
-    Blanks at either end of a text value are kept (Spark trims them on write by
+    Text is escaped, blanks at either end of it are kept (Spark trims them on write by
     default) and floats are written in their shortest exact form, so reading the files
     back with the declared schema returns the rows unchanged.
     """
     test = survey.where(F.col("split") == "test").select(*SURVEY_SCHEMA.fieldNames())
-    write_shards(test, path, n_files, "csv", **ROUND_TRIP, ignoreLeadingWhiteSpace="false",
+    write_shards(escape_text(test), path, n_files, "csv", **ROUND_TRIP, ignoreLeadingWhiteSpace="false",
                  ignoreTrailingWhiteSpace="false")
     return path
 
 
 def read_test_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SURVEY_SCHEMA).options(**ROUND_TRIP).csv(path)
+    return unescape_text(spark.read.schema(SURVEY_SCHEMA).options(**ROUND_TRIP).csv(path))
 
 
 def affairs_test_shard_write(
@@ -200,7 +200,7 @@ def score_test_stream(spark: SparkSession, model: PipelineModel, incoming: str,
 
     The result table is also registered under the SQL name ``affairs_test_scores``.
     """
-    stream = file_stream(spark, incoming, "csv", SURVEY_SCHEMA, 1, **ROUND_TRIP)
+    stream = unescape_text(file_stream(spark, incoming, "csv", SURVEY_SCHEMA, 1, **ROUND_TRIP))
     scored = ml.score(model, usable(stream)).select("id", "label", "probability", "prediction")
     drain(scored.writeStream.format("parquet").outputMode("append")
           .option("path", f"{work}/scored").option("checkpointLocation", f"{work}/checkpoint"))

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidepool.operators import ml
 from tidepool.session import scratch_path
-from tidepool.sources.csv import ROUND_TRIP
+from tidepool.sources.csv import ROUND_TRIP, escape_text, unescape_text
 from tidepool.sources.shards import write_shards
 from tidepool.sources.tables import load_table
 from tidepool.streaming.files import drain, file_stream
@@ -64,15 +64,15 @@ def fit_model(train: DataFrame) -> PipelineModel:
 
 
 def stage_csv(df: DataFrame, path: str, n_files: int = STAGED_FILES) -> str:
-    """Write ``df`` as CSV files with a header each, keeping blanks inside values."""
-    write_shards(df, path, n_files, "csv", **ROUND_TRIP, ignoreLeadingWhiteSpace="false",
+    """Write ``df`` as CSV files with a header each, keeping every text value as it is."""
+    write_shards(escape_text(df), path, n_files, "csv", **ROUND_TRIP, ignoreLeadingWhiteSpace="false",
                  ignoreTrailingWhiteSpace="false")
     return path
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     """Staged clinic CSV read with the declared schema, bound by position."""
-    return spark.read.schema(HEART_SCHEMA).options(**ROUND_TRIP).csv(path)
+    return unescape_text(spark.read.schema(HEART_SCHEMA).options(**ROUND_TRIP).csv(path))
 
 
 def _staged_inputs(spark: SparkSession, data_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
@@ -151,7 +151,7 @@ def heart_stream_score(spark: SparkSession, data_dir: str, work: str | None = No
     train = load_table(spark, data_dir, "heart_training")
     model = fit_model(train)
     stage_csv(load_table(spark, data_dir, "heart_testing"), f"{work}/incoming")
-    stream = file_stream(spark, f"{work}/incoming", "csv", HEART_SCHEMA, 1, **ROUND_TRIP)
+    stream = unescape_text(file_stream(spark, f"{work}/incoming", "csv", HEART_SCHEMA, 1, **ROUND_TRIP))
     scored = ml.score(model, usable(stream)).select("id", "label", "probability", "prediction")
     drain(scored.writeStream.format("parquet").outputMode("append")
           .option("path", f"{work}/scored").option("checkpointLocation", f"{work}/checkpoint"))

@@ -27,7 +27,33 @@ CORRUPT = "_corrupt_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # For files that the jobs write and read themselves: NULL, empty text and quotes stay apart.
+# Text goes through ``escape_text`` first, so that it never holds a line break or the NULL mark.
 ROUND_TRIP = {"header": "true", "escape": '"', "nullValue": "\\N"}
+ESCAPES = {"\\": "\\s", "\n": "\\n", "\r": "\\r"}
+
+
+def _replaced(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    columns = []
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            for old, new in pairs:
+                column = F.replace(column, F.lit(old), F.lit(new))
+        columns.append(column.alias(field.name))
+    return df.select(*columns)
+
+
+def escape_text(df: DataFrame) -> DataFrame:
+    """Text columns with line breaks and backslashes written as a backslash and a letter.
+
+    A CSV file then has one record per line, so it can still be read in parts and as a stream.
+    """
+    return _replaced(df, list(ESCAPES.items()))
+
+
+def unescape_text(df: DataFrame) -> DataFrame:
+    """The text that ``escape_text`` was given; the backslash comes last, so none is read twice."""
+    return _replaced(df, [(new, old) for old, new in reversed(ESCAPES.items())])
 
 
 def csv_options(**extra: str) -> dict[str, str]:
