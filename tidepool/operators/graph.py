@@ -226,3 +226,26 @@ def rank_trace(adj: DataFrame, rounds: int = 10, **salting) -> DataFrame:
 
 def rank_order() -> list[Column]:
     return [F.col("rank").desc(), F.col("node")]
+
+
+def fewest_links(links: DataFrame, start: str, path: str) -> DataFrame:
+    """``page, depth``: the fewest links from ``start`` to every page that it reaches.
+
+    ``links`` has the columns ``src`` and ``dst``. Each round follows the links of the pages found
+    in the round before and stores the new ones under ``path``, until there are none. So every
+    page's links are followed once, and a lost executor repeats one round at most.
+    """
+    spark, schema, depth = links.sparkSession, "page string, depth int", 0
+    found = links.where((F.col("src") == start) | (F.col("dst") == start)).limit(1).select(
+        F.lit(start).alias("page"), F.lit(0).alias("depth"))
+    while True:
+        found.write.parquet(f"{path}/depth-{depth}")
+        newest = spark.read.schema(schema).parquet(f"{path}/depth-{depth}")
+        if newest.isEmpty():
+            return reached if depth else newest
+        reached = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        depth += 1
+        found = (
+            links.join(newest, F.col("src") == F.col("page"), "left_semi").select(F.col("dst").alias("page")).distinct()
+            .join(reached.select("page"), "page", "left_anti").withColumn("depth", F.lit(depth))
+        )

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from tidepool.functions.text import split_literal
 from tidepool.plans.tweets import TREND_THRESHOLD, WINDOW_SIZE, WINDOW_SLIDE, explode_tags
 from tidepool.operators.windows import window_counts
 from tidepool.session import scratch_path
@@ -110,6 +111,40 @@ def trending_tags_from_export(
     return counts.orderBy("window_start", "n", "tag")
 
 
+def latest_records(lines: DataFrame) -> DataFrame:
+    """Of each post in a feed's exports the well-formed record exported last.
+
+    File names sort by time; within a file a later line is newer. Records without an id are
+    left out.
+    """
+    records = parse_csv_lines(export_records(lines), FEED_SCHEMA, True, keep=("file", "line_no")).where("ID IS NOT NULL")
+    fields = F.struct("Date", "Hashtags", "Name", "Likes")
+    newest = records.groupBy("ID").agg(F.max_by(fields, F.struct("file", "line_no")).alias("post"))
+    return newest.select("ID", "post.*")
+
+
+def trend_report(spark: SparkSession, data_dir: str, more_than: int = TREND_THRESHOLD) -> DataFrame:
+    """Trending tags of a feed's daily exports, with the accounts using them and the top post.
+
+    Uses are summed per account first, so a tag in a third of all posts is spread over its
+    accounts, and no distinct account is sent twice.
+    """
+    posts = latest_records(load_table(spark, data_dir, "daily_export_lines")).where("Date IS NOT NULL AND Hashtags IS NOT NULL")
+    # With its bits flipped, a smaller id is a greater number.
+    top = F.struct("Likes", F.bitwise_not("ID").alias("flipped"))
+    per_account = (
+        posts.select("Date", "Name", top.alias("top"), F.explode(split_literal("Hashtags", ",")).alias("tag"))
+        .groupBy(F.window("Date", WINDOW_SIZE, WINDOW_SLIDE).alias("window"), "tag", "Name")
+        .agg(F.count("*").alias("n"), F.max("top").alias("top"))
+    )
+    trends = per_account.groupBy("window", "tag").agg(
+        F.sum("n").alias("n"), F.count("Name").alias("accounts"), F.max("top").alias("top"))
+    return trends.where(F.col("n") > more_than).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "tag", "n", "accounts",
+        F.bitwise_not("top.flipped").alias("top_post"), F.col("top.Likes").alias("top_likes"),
+    )
+
+
 def tweet_stream_ingest(
     spark: SparkSession, data_dir: str, work: str | None = None, waves: int = 2,
     files_per_trigger: int = 1,

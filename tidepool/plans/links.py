@@ -118,6 +118,20 @@ def ranks_from_lines(lines: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return G.pagerank(G.adjacency(lines), rounds).orderBy(*G.rank_order())
 
 
+def click_depth(
+    spark: SparkSession, data_dir: str, start: str = "www.hubportal.test/index", work: str | None = None
+) -> DataFrame:
+    """The fewest links to follow from the start page to every page; NULL if no path leads there."""
+    work = work or scratch_path(spark, "click-depth")
+    lines = _adjacency(spark, data_dir)
+    # A page without targets links to itself here, which keeps it in the table and changes no depth.
+    both = lines.select("src", F.explode(F.array_union(F.array("src"), "targets")).alias("dst")).distinct()
+    both.write.parquet(f"{work}/links")
+    links = spark.read.schema("src string, dst string").parquet(f"{work}/links")
+    pages = links.select(F.col("dst").alias("page")).distinct()
+    return pages.join(G.fewest_links(links, start, f"{work}/depths"), "page", "left")
+
+
 def ranked_pages(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Page ranks after ``rounds`` rounds over link files read as text, highest first."""
     return ranks_from_lines(_link_text_files(spark, data_dir), rounds)
