@@ -18,6 +18,11 @@ LONG = "A sentence of the article that is long enough to matter to anyone. " * 3
     ("<article><p>a</p><script>var t='</p>';</script><p>b</p>", "a\nb"),
     ("<header>site</header><main><header><h1>T</h1></header><p>body</p></main>", "body"),
     ("<article><header><h1>T</h1></header><p>5 < 6 and 7 > 2</p></article>", "T\n5 < 6 and 7 > 2"),
+    ('<article><p class="ad">Buy now<div>Real text of article</div><p>More</p></article>', "Real text of article\nMore"),
+    ("<article><p>See our <a class='related-link'>linked words</a> in the sentence.</article>", "See our linked words in the sentence."),
+    ('<article><div data-grid="nav item">a</div><div class="photo-share-price">b</div><p title=" class=ad ">c</p></article>', "a\nb\nc"),
+    ("<article><div class='x Top-Nav'>a</div><ul id=share_buttons2><li>b</ul><p class>c</p></article>", "c"),
+    ("<article><p>a<ul><li>b<li>c</ul>d<table><tr><td><p>e<td>f</table>g</article>", "a\nb\nc\nd\ne\nf\ng"),
     ("<p class='lead shadow'>kept</p>", "kept"), ("<article><p>cut off <b", "cut off <b"),
 ])
 def test_hand_made_pages(html, text):

@@ -35,16 +35,37 @@ BLOCKS = frozenset(
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A new one of these ends an open one.
-ITEMS = frozenset("p li dt dd tr td th option".split())
+ITEMS = frozenset("li dt dd tr td th option".split())
+#: An open paragraph outside of these isn't ended by a block inside.
+SCOPES = frozenset("td th caption table button".split())
 #: Elements, and words in a class, id or role, that mark what surrounds an article.
 SIDE_ELEMENTS = frozenset("nav footer aside form menu dialog button".split())
-SIDE_WORDS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|adverts?|advertisement|banner|
-    breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|menu|nav|
-    navbar|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|
-    sponsor|sponsored|subscribe|widget)(?![a-z])""",
-    re.X | re.I,
+SIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
+    "contentinfo cookie cookies consent disqus footer menu nav navbar navigation newsletter notice "
+    "notices popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that may stand beside those in a name such as ``top-nav`` without changing its meaning.
+PLAIN_WORDS = frozenset(
+    "area articles bar block bottom box buttons col column container content form global group head "
+    "header icons inner inline item items js left links list main mobile outer page panel posts primary right row "
+    "secondary section signup site slot stories sub thread top unit wrap wrapper".split()
+)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+
+
+def names_side(attributes: str) -> bool:
+    """Whether a class, id or role says that an element isn't part of the article.
+
+    The whole name counts: ``share-bar`` does, ``photo-share-price`` doesn't.
+    """
+    for attribute, *values in ATTRIBUTE.findall(attributes):
+        if attribute.lower() in ("class", "id", "role"):
+            for name in "".join(values).lower().split():
+                words = set(re.split(r"[-_\d]+", name)) - {""}
+                if words & SIDE_WORDS and words <= SIDE_WORDS | PLAIN_WORDS:
+                    return True
+    return False
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
@@ -86,6 +107,10 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         elif name == "br":
             add(" ")
         names = [n for n, _ in open_]
+        if name in BLOCKS and not token[2] and "p" in names:
+            at = len(names) - 1 - names[::-1].index("p")
+            if not SCOPES & set(names[at + 1:]):
+                del open_[at:], names[at:]
         if token[2]:
             if name in names:
                 del open_[len(names) - 1 - names[::-1].index(name):]
@@ -95,8 +120,9 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 if not BLOCKS & set(names[at + 1:]):
                     del open_[at:]
             side = name in SIDE_ELEMENTS or name == "header" and "article" not in names
-            if name not in ("html", "body", "article", "main"):
-                side = side or bool(SIDE_WORDS.search(token[4]))
+            # Inside a line a name says how words look, not whose they are.
+            if name in BLOCKS - {"body", "article", "main"}:
+                side = side or names_side(token[4])
             open_.append((name, side))
     add(html[position:])
     end_line()
