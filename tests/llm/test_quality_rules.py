@@ -83,3 +83,11 @@ def test_labelled_documents_are_split_as_promised(spark, data_root):
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
     good = Q.document_quality(spark, data_dir).where("not base_failed").join(labels, "doc_id").where("quality = 1")
     assert good.where("not kept").count() <= 0.01 * good.count()
+
+
+def test_windows_are_told_apart_by_their_full_hashes(spark):
+    # All but four bits of each hash are taken up by the position, so most windows look alike.
+    hashes = [k * 7919 << 40 for k in range(300)]
+    hashes[250:253] = hashes[20:23]
+    got = spark.createDataFrame([(hashes,)], "h array<long>").select(Q._covered(F.col("h"), F.lit(60)).alias("n")).first().n
+    assert got == 10

@@ -51,7 +51,8 @@ def _covered(hashes: Column, bits: Column) -> Column:
 
     Each window becomes one long: its hash in the upper bits, its position in the lower
     ``bits``. Sorting brings equal windows side by side, so the work is n log n however often
-    a text repeats itself.
+    a text repeats itself. As the hashes lose some bits, the windows found are compared once
+    more by their full hashes.
     """
     packed = F.sort_array(
         F.transform(
@@ -70,9 +71,14 @@ def _covered(hashes: Column, bits: Column) -> Column:
             s, lambda x, k: (differs(x, F.get(s, k + 1)) == 0) | (differs(x, F.get(s, k - 1)) == 0)
         ),
     )
+    found = F.sort_array(F.transform(starts, lambda x: let(
+        x.bitwiseAND(mask), lambda at: F.struct(F.get(hashes, at.cast("int")).alias("hash"), at.alias("at")))))
+    repeated = let(found, lambda s: F.filter(
+        s, lambda x, k: F.coalesce(x["hash"] == F.get(s, k + 1)["hash"], F.lit(False))
+        | F.coalesce(x["hash"] == F.get(s, k - 1)["hash"], F.lit(False))))
     zero = F.lit(0).cast("long")
     return F.aggregate(
-        F.sort_array(F.transform(starts, lambda x: x.bitwiseAND(mask))),
+        F.sort_array(F.transform(repeated, lambda x: x["at"])),
         F.struct(zero.alias("n"), zero.alias("end")),
         lambda a, s: F.struct(
             (a["n"] + s + 3 - F.greatest(s, a["end"])).alias("n"), (s + 3).alias("end")
