@@ -7,7 +7,8 @@ from tidepool.operators import graph as G
 from tidepool.plans import links as L
 from tests.conftest import assert_same_rows, duck
 
-SMALL = ["a b c", "b a a", "c b", "d a"]
+# A hub with two pages that link back to it; one also links to a page without links.
+SMALL = ["hub left right", "left hub", "right hub hub end"]
 
 
 def _adj(spark, lines):
@@ -25,27 +26,25 @@ def test_adjacency_keeps_empty_tokens(spark):
 def test_reverse_links_small_graph(spark):
     adj = _adj(spark, SMALL)
     first = {r.target: r.sources for r in G.reverse_links(G.first_target_pairs(adj)).collect()}
-    assert first == {"a": ["b", "d"], "b": ["a", "c"]}
+    assert first == {"left": ["hub"], "hub": ["left", "right"]}
     every = {r.target: r.sources for r in G.reverse_links(G.all_target_pairs(adj)).collect()}
-    assert every == {"a": ["b", "b", "d"], "b": ["a", "c"], "c": ["a"]}
+    assert every == {"left": ["hub"], "right": ["hub"], "hub": ["left", "right", "right"], "end": ["right"]}
 
 
 def test_small_graph_ranks_by_round(spark):
-    expected = {
-        0: {"a": Fraction(1, 4), "b": Fraction(1, 4), "c": Fraction(1, 4), "d": Fraction(1, 4)},
-        1: {"a": Fraction(1, 2), "b": Fraction(3, 8), "c": Fraction(1, 8)},
-        2: {"a": Fraction(3, 8), "b": Fraction(3, 8), "c": Fraction(1, 4)},
-        3: {"a": Fraction(3, 8), "b": Fraction(7, 16), "c": Fraction(3, 16)},
-        5: {"a": Fraction(3, 8), "b": Fraction(13, 32), "c": Fraction(7, 32)},
-        9: {"a": Fraction(13, 32), "b": Fraction(51, 128), "c": Fraction(25, 128)},
-        10: {"a": Fraction(51, 128), "b": Fraction(51, 128), "c": Fraction(13, 64)},
-    }
-    trace = G.rank_trace(_adj(spark, SMALL), 10).collect()
-    by_round = {}
-    for r in trace:
-        by_round.setdefault(r["round"], {})[r.node] = Fraction(r.rank)
-    for rnd, ranks in expected.items():
-        assert by_round[rnd] == ranks
+    # Worked out by hand: hub gives each side half, right gives hub and end half each, end's share is lost.
+    expected = [
+        {"hub": Fraction(1, 3), "left": Fraction(1, 3), "right": Fraction(1, 3)},
+        {"hub": Fraction(1, 2), "left": Fraction(1, 6), "right": Fraction(1, 6), "end": Fraction(1, 6)},
+        {"hub": Fraction(1, 4), "left": Fraction(1, 4), "right": Fraction(1, 4), "end": Fraction(1, 12)},
+        {"hub": Fraction(3, 8), "left": Fraction(1, 8), "right": Fraction(1, 8), "end": Fraction(1, 8)},
+        {"hub": Fraction(3, 16), "left": Fraction(3, 16), "right": Fraction(3, 16), "end": Fraction(1, 16)},
+    ]
+    by_round = [{} for _ in expected]
+    for r in G.rank_trace(_adj(spark, SMALL), 4).collect():
+        by_round[r["round"]][r.node] = r.rank
+    for got, want in zip(by_round, expected, strict=True):
+        assert got == {node: pytest.approx(float(rank), abs=1e-15) for node, rank in want.items()}
 
 
 def test_rank_leaks_and_repeated_sources(spark):
@@ -56,8 +55,8 @@ def test_rank_leaks_and_repeated_sources(spark):
 
 
 def test_ties_broken_by_node(spark):
-    top = G.pagerank(_adj(spark, SMALL), 10).orderBy(*G.rank_order()).collect()
-    assert [r.node for r in top] == ["a", "b", "c"]
+    top = G.pagerank(_adj(spark, ["z b a c", "a c b"]), 1).orderBy(*G.rank_order()).collect()
+    assert [r.node for r in top] == ["b", "c", "a"]
 
 
 NAMES = ["link_adjacency", "link_edges", "backlink_report", "backlink_report_all_targets",
@@ -104,9 +103,9 @@ def test_salting_hot_sources_changes_nothing(spark, sf001):
     # every source counts as hot here, so every join goes through the salted path
     salted = G.rank_trace(adj, 4, hot_source_lines=0, salt_buckets=4).collect()
     assert_same_rows(salted, plain, places=12)
-    hot_small = G.rank_trace(_adj(spark, SMALL + ["a x", "a y"]), 3, hot_source_lines=1,
+    hot_small = G.rank_trace(_adj(spark, SMALL + ["hub x", "hub y"]), 3, hot_source_lines=1,
                              salt_buckets=3).collect()
-    base_small = G.rank_trace(_adj(spark, SMALL + ["a x", "a y"]), 3).collect()
+    base_small = G.rank_trace(_adj(spark, SMALL + ["hub x", "hub y"]), 3).collect()
     assert_same_rows(hot_small, base_small, places=15)
 
 
