@@ -62,7 +62,7 @@ def test_small_texts(spark):
 
 
 def test_many_groups_give_the_same(spark, monkeypatch):
-    monkeypatch.setattr(C, "GROUP_ROWS", 5)
+    monkeypatch.setattr(C, "GROUP_WORDS", 50)
     rng = np.random.default_rng(1)
     texts = [("en" if k % 3 else "de", " ".join(rng.choice(list("abcdefg. "), 60, p=[.3, .2, .1, .1, .1, .05, .05, .05, .05]))) for k in range(40)]
     same(spark, texts, least=4)

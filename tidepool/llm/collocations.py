@@ -7,15 +7,14 @@ an equal part is the count of a phrase, so a part that is too small is given up
 all longer phrases in it.
 
 Most suffixes never get that far. First the words are counted, then the pairs of frequent
-words. A suffix is cut where two words follow that form no frequent pair, and only those left
-with three words or more are routed. Equal suffixes are combined before they leave a task, so a
-passage that fills a third of the corpus costs a row or so per task.
+words, by their hashes alone. A suffix is cut where two words follow that form no frequent
+pair, and only those left with two words or more are routed. Equal suffixes are combined before
+they leave a task, so a passage that fills a third of the corpus costs a row or so per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,8 +39,8 @@ TOGETHER = 8_000_000
 #: Slots that tell which words or pairs are frequent: 8 MB of bits, whatever the corpus holds.
 #: Two that share a slot may keep a suffix longer than need be, but never change a count.
 SLOTS = 1 << 26
-#: Combined suffixes that one group sorts, on average.
-GROUP_ROWS = 500_000
+#: A group of suffixes is sorted for every so many words of the corpus.
+GROUP_WORDS = 1_000_000
 
 
 def parts(data: bytes, size: int = TOGETHER) -> Iterator[bytes]:
@@ -54,48 +53,26 @@ def parts(data: bytes, size: int = TOGETHER) -> Iterator[bytes]:
         start = end
 
 
-def word_hash(word: bytes) -> int:
-    """What ``xxhash64`` gives for the word in SQL, as an unsigned number."""
-    return xxhash.xxh64_intdigest(word, seed=42)
+def language_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            for data in parts(BREAK.join(texts).translate(FOLD)):
+                yield lang, data
 
 
-def combined_suffixes(
-    data: bytes, shortest: int, longest: int, frequent: tuple[int, np.ndarray] | None
-) -> tuple[list[bytes], np.ndarray]:
-    """The distinct suffixes of ``shortest`` to ``longest`` words, and how often each occurs.
+def split_words(data: bytes, after: int = 1) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words, a number for each and the word of each number; 0 is ``BREAK``, also at the ends."""
+    words = [BREAK, *data.replace(BREAK, b" " + BREAK + b" ").split(), *[BREAK] * after]
+    return words, *pd.factorize(np.array(words, dtype=object))
 
-    ``frequent`` tells by slot which phrases of one or of two words are frequent; a suffix
-    ends before the first word that it rules out.
-    """
-    words = [BREAK, *data.replace(BREAK, b" " + BREAK + b" ").split(), *[BREAK] * longest]
-    codes, distinct = pd.factorize(np.array(words, dtype=object))
-    is_word = codes > 0
-    joined = is_word[:-1] & is_word[1:]
-    if frequent:
-        size, bits = frequent
-        hashes = np.array(list(map(word_hash, distinct)), np.uint64)
-        if size == 1:
-            known = has_slot(bits, hashes)[codes]
-            joined &= known[:-1] & known[1:]
-        else:
-            at = np.flatnonzero(joined)
-            joined[at] = has_slot(bits, hashes[codes[at]] ^ hashes[codes[at + 1]] >> np.uint64(7))
-
-    starts = np.flatnonzero(is_word)
-    length, grows = np.ones(len(starts), "i8"), np.ones(len(starts), bool)
-    for k in range(longest - 1):
-        grows &= joined[np.minimum(starts + k, len(joined) - 1)]
-        length += grows
-    starts, length = starts[length >= shortest], length[length >= shortest]
 
-    group = np.zeros(len(starts), "i8")
-    first = n = group[:0]
-    for k in range(longest):
-        word = np.where(length > k, codes[np.minimum(starts + k, len(codes) - 1)], 0)
-        _, first, group, n = np.unique(
-            group * len(distinct) + word, return_index=True, return_inverse=True, return_counts=True)
-    spans = zip(starts[first].tolist(), (starts + length)[first].tolist())
-    return [b" ".join(words[a:b]) for a, b in spans], n
+def word_hashes(words: np.ndarray) -> np.ndarray:
+    """What ``xxhash64`` gives for the words in SQL, as unsigned numbers."""
+    return np.array([xxhash.xxh64_intdigest(word, seed=42) for word in words], np.uint64)
+
+
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first ^ second >> np.uint64(7)
 
 
 def has_slot(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -103,45 +80,84 @@ def has_slot(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> 6] >> (slots & 63) & 1).astype(bool)
 
 
-def suffixes(
-    docs: DataFrame, shortest: int, longest: int, frequent: tuple[int, np.ndarray] | None = None
-) -> DataFrame:
-    """Rows ``lang, phrase, n``: suffixes combined in each task, not yet across tasks.
-
-    Suffixes of one word come with the empty phrase, which counts all words.
-    """
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                for data in parts(BREAK.join(texts).translate(FOLD)):
-                    phrases, n = combined_suffixes(data, shortest, longest, frequent)
-                    if longest == 1:
-                        phrases, n = [*phrases, b""], np.append(n, n.sum())
-                    yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": n})
-
-    return docs.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
-    ).mapInPandas(scan, PHRASES)
-
-
-def frequent_slots(phrases: DataFrame, size: int) -> tuple[int, np.ndarray]:
-    """The slots of all phrases of ``size`` words, one or two."""
-    words = F.split(F.col("phrase").cast("string"), " ")
-    hashed = F.xxhash64(words[0])
-    if size == 2:
-        hashed = hashed.bitwiseXOR(F.shiftrightunsigned(F.xxhash64(words[1]), 7))
-    slot = hashed.bitwiseAND(F.lit(SLOTS - 1))
+def filled_slots(hashes: DataFrame) -> np.ndarray:
+    """The slots of all numbers in the column ``hash``, as bits."""
     filled = (
-        phrases.where("phrase <> x''").select(slot.alias("slot"))
+        hashes.select(F.col("hash").bitwiseAND(F.lit(SLOTS - 1)).alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("at"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
         .toPandas()
     )
     bits = np.zeros(SLOTS >> 6, "i8")
     bits[filled["at"]] = filled["bits"]
-    return size, bits
+    return bits
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Rows ``lang, phrase, n`` for every word; the empty phrase counts all words."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, data in language_parts(batches):
+            _, codes, distinct = split_words(data)
+            n = np.bincount(codes)
+            n[0] = n[1:].sum()
+            yield pd.DataFrame({"lang": lang, "phrase": [b"", *distinct[1:]], "n": n})
+
+    return docs.mapInPandas(scan, PHRASES).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
+    """Rows ``hash, n``: how often each pair of words occurs, both of which have a slot in ``words``.
+
+    Pairs of all languages and pairs with equal hashes are counted together.
+    """
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, data in language_parts(batches):
+            _, codes, distinct = split_words(data)
+            hashes = word_hashes(distinct)
+            frequent = has_slot(words, hashes) & (np.arange(len(distinct)) > 0)
+            at = np.flatnonzero(frequent[codes[:-1]] & frequent[codes[1:]])
+            pairs, n = np.unique(pair_hashes(hashes[codes[at]], hashes[codes[at + 1]]), return_counts=True)
+            yield pd.DataFrame({"hash": pairs.view("i8"), "n": n})
+
+    return docs.mapInPandas(scan, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def combined_suffixes(data: bytes, longest: int, pairs: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct suffixes of 2 to ``longest`` words, and how often each occurs.
+
+    A suffix ends before the first pair of words that has no slot in ``pairs``.
+    """
+    words, codes, distinct = split_words(data, longest)
+    hashes = word_hashes(distinct)
+    joined = (codes[:-1] > 0) & (codes[1:] > 0)
+    at = np.flatnonzero(joined)
+    joined[at] = has_slot(pairs, pair_hashes(hashes[codes[at]], hashes[codes[at + 1]]))
+
+    starts = np.flatnonzero(joined)
+    length, grows = np.full(len(starts), 2), np.ones(len(starts), bool)
+    for k in range(1, longest - 1):
+        grows &= joined[starts + k]
+        length += grows
+    group = np.zeros(len(starts), "i8")
+    for k in range(longest):
+        word = np.where(length > k, codes[starts + k], 0)
+        _, first, group, n = np.unique(
+            group * len(distinct) + word, return_index=True, return_inverse=True, return_counts=True)
+    spans = zip(starts[first].tolist(), (starts + length)[first].tolist())
+    return [b" ".join(words[a:b]) for a, b in spans], n
+
+
+def suffixes(docs: DataFrame, longest: int, pairs: np.ndarray) -> DataFrame:
+    """Rows ``lang, phrase, n``: suffixes combined in each task, not yet across tasks."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, data in language_parts(batches):
+            phrases, n = combined_suffixes(data, longest, pairs)
+            yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": n})
+
+    return docs.mapInPandas(scan, PHRASES)
 
 
 def equal_parts(
@@ -168,10 +184,10 @@ def equal_parts(
                 waiting.append((equal, depth + 1))
 
 
-def long_phrases(routed: DataFrame, lead: int, longest: int, least: int) -> DataFrame:
-    """Counts of the phrases of ``lead`` to ``longest`` words, from suffixes of that length.
+def phrase_counts(routed: DataFrame, longest: int, least: int, groups: int) -> DataFrame:
+    """Counts of the phrases of 2 to ``longest`` words, from suffixes of that length.
 
-    All suffixes with the same first ``lead`` words are sorted in one group.
+    All suffixes with the same first two words are sorted in one group.
     """
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
@@ -184,16 +200,13 @@ def long_phrases(routed: DataFrame, lead: int, longest: int, least: int) -> Data
         found = [
             (names[langs[i]], b" ".join(split[i][:length - 1]), n)
             for i, length, n in equal_parts(np.column_stack([langs + 1, codes]), group["n"].to_numpy(), least)
-            if length > lead
+            if length > 2
         ]
         return pd.DataFrame(found, columns=["lang", "phrase", "n"])
 
-    words = F.split(F.col("phrase").cast("string"), " ")
-    groups = max(1, routed.count() // GROUP_ROWS)
-    return (
-        routed.groupBy(F.pmod(F.xxhash64("lang", F.slice(words, 1, lead)), F.lit(groups)).alias("group"))
-        .applyInPandas(lambda group: count(group), PHRASES)
-    )
+    lead = F.slice(F.split(F.col("phrase").cast("string"), " "), 1, 2)
+    return routed.groupBy(F.pmod(F.xxhash64("lang", lead), F.lit(groups)).alias("group")).applyInPandas(
+        lambda group: count(group), PHRASES)
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -201,16 +214,17 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
 
     The empty phrase stands for all words of the language.
     """
-    found, frequent = [], None
-    for size in range(1, min(longest, 2) + 1):
-        level = suffixes(docs, size, size, frequent).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-        level = stored(level.where(F.col("n") >= least), "phrases", batch_rows=2000)
-        frequent = frequent_slots(level, size)
-        found.append(level)
-    if longest > 2:
-        routed = stored(suffixes(docs, 3, longest, frequent), "phrase-suffixes", batch_rows=2000)
-        found.append(stored(long_phrases(routed, 3, longest, least), "phrases"))
-    return reduce(DataFrame.union, found).withColumn("phrase", F.col("phrase").cast("string"))
+    texts = docs.select(
+        F.coalesce("lang", F.lit("und")).alias("lang"),
+        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
+    )
+    frequent = F.col("n") >= least
+    words = stored(word_counts(texts).where(frequent), "phrases", batch_rows=2000)
+    slots = filled_slots(words.where("phrase <> x''").select(F.xxhash64("phrase").alias("hash")))
+    pairs = stored(pair_counts(texts, slots).where(frequent), "phrase-pairs", batch_rows=2000)
+    total = words.where("phrase = x''").agg(F.sum("n")).first()[0] or 0
+    found = phrase_counts(suffixes(texts, longest, filled_slots(pairs)), longest, least, 1 + total // GROUP_WORDS)
+    return words.union(stored(found, "phrases", batch_rows=2000)).withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def collocations(
