@@ -30,3 +30,16 @@ def test_roles_are_recovered(spark):
     assert out[1].chat.startswith("<|system|>\nBe kind.\n<|end|>\n<|user|>\n")
     assert out[3].turns == out[4].turns == [] and out[4].chat == ""
     assert C.parse(rows.limit(0), model, "id").count() == 0
+
+
+def test_any_number_of_speaker_names(spark):
+    # Made-up names: each user has one of their own, which occurs only a few times.
+    letters = "abcdefghijklmnop"
+    names = ["".join(p) for p in itertools.islice(itertools.product(letters, repeat=3), 1500)]
+    chat = [("user", None, "Thanks"), ("assistant", "user", "Thanks"), ("user", "assistant", "Thanks")]
+    rows = [(role, previous, True, f"{name if role == 'user' else 'helper'}: {text}")
+            for name in names for role, previous, text in chat]
+    model = C.fit(spark.createDataFrame(rows, "role string, previous string, first boolean, text string"))
+    asked = [(n, f"{n}: Thanks\nhelper: Thanks\n{n}: Thanks") for n in names[::50]]
+    for r in C.parse(spark.createDataFrame(asked, "id string, transcript string"), model, "id").collect():
+        assert [(t.role, t.text) for t in r.turns] == [(role, text) for role, _, text in chat]
