@@ -97,6 +97,17 @@ def test_periodic_lines_keep_one_copy(spark):
     assert out == {1: f"{a}\n{b}", 2: "", None: a, 3: None, 4: ""}
 
 
+def test_ids_may_be_texts_or_large_numbers(spark):
+    long = words("p", 60)
+    for kind, ids in [("string", ["b", "a", "", None]), ("long", [2**62 + 1, 2**62, 5, None])]:
+        rows = [(ids[0], long), (ids[1], f"own\n{long}"), (ids[2], "short"), (ids[3], f"{long}\nend")]
+        docs = spark.createDataFrame(rows, f"doc_id {kind}, text string")
+        out = L.drop_repeated_lines(spark, docs, "")
+        assert out.schema == docs.schema
+        assert {r.doc_id: r.text for r in out.collect()} == {
+            ids[0]: "", ids[1]: f"own\n{long}", ids[2]: "short", ids[3]: "end"}
+
+
 def test_no_long_run_occurs_twice_in_the_given_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     before = docs.collect()

@@ -27,7 +27,7 @@ from tidepool.llm.columns import document_key, stored
 from tidepool.operators.relational import broadcast_if_bounded
 from tidepool.sources.tables import load_table
 
-FINGERPRINTS = """fp long, id long, text_hash long, at int, n int, before array<long>,
+FINGERPRINTS = """fp long, id string, text_hash long, at int, n int, before array<long>,
 after array<long>"""
 
 
@@ -88,13 +88,14 @@ def fingerprints(docs: DataFrame, noise: int, sure: int) -> DataFrame:
                     rows.append((key, id_, text_hash, at, end - at, before, after))
             out = pd.DataFrame(rows, columns=["fp", "id", "text_hash", "at", "n", "before", "after"])
             out["fp"] = out["fp"].astype("uint64").to_numpy().view(np.int64)
-            out["id"] = out["id"].astype("Int64")
             yield out
 
+    # As text, ids of any type pass through pandas unchanged, NULL ones included.
+    id_type = docs.schema["doc"].dataType["id"].dataType
     return docs.select(
-        F.col("doc.id").cast("long").alias("id"), "doc.text_hash",
+        F.col("doc.id").cast("string").alias("id"), "doc.text_hash",
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
-    ).mapInPandas(scan, FINGERPRINTS)
+    ).mapInPandas(scan, FINGERPRINTS).withColumn("id", F.col("id").cast(id_type))
 
 
 def repeated_runs(docs: DataFrame, noise: int, sure: int) -> DataFrame:
@@ -115,9 +116,11 @@ def repeated_runs(docs: DataFrame, noise: int, sure: int) -> DataFrame:
                 key.alias("key"), F.col("at").alias("lo"), (end + i + 1).alias("hi"))),
         )),
     )
-    firsts = (
+    # Stored before the join, so that a very common key can be split over several tasks there.
+    firsts = stored(
         runs.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
-        .where("uses > 1")
+        .where("uses > 1").select("key", "first"),
+        "line-dedup-firsts",
     )
     return (
         runs.join(firsts, "key").where(F.col("place") != F.col("first"))
@@ -151,9 +154,9 @@ def deduplicated(docs: DataFrame, noise: int = 25, sure: int = 50) -> DataFrame:
 
     Any run of whole lines with ``sure`` words or more that occurred earlier is deleted, and
     shorter ones of at least ``noise`` words where a fingerprint finds them. Earlier is the
-    smaller ``doc_id`` (NULL last), then the earlier line. Rows repeated whole are one
-    document to this operator and are treated alike. NULL texts stay NULL; a text that
-    consists of repeated lines only becomes empty; an empty table gives an empty result.
+    smaller ``doc_id``, a number or a text (NULL last), then the earlier line. Rows repeated
+    whole are one document to this operator and are treated alike. NULL texts stay NULL; a text
+    that consists of repeated lines only becomes empty; an empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc"), "text")
     runs = stored(repeated_runs(rows.select("doc", "text"), noise, sure), "line-dedup-runs")

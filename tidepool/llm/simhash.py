@@ -161,7 +161,10 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFra
     member = firsts.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root")
     )
-    smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Stored before the join, so that a very large group can be split over several tasks there.
+    smallest = stored(
+        member.groupBy("root").agg(F.min("first").alias("component_id")), "simhash-smallest"
+    )
     return marked.join(member.join(smallest, "root").select("fp", "root", "component_id"), "fp")
 
 
@@ -179,7 +182,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     groups = stored(near_duplicates(docs.select("doc_id", "text")), "simhash-groups")
     # Smallest id first, NULL ids last; of one id, the smallest text hash.
     order = F.struct(F.col("doc.id").isNull().alias("last"), "doc")
-    chosen = groups.groupBy("root").agg(F.min(order)["doc"].alias("keep"))
+    chosen = stored(groups.groupBy("root").agg(F.min(order)["doc"].alias("keep")), "simhash-chosen")
     dropped = groups.join(chosen, "root").where(~F.col("doc").eqNullSafe(F.col("keep")))
     rest = without(docs, dropped.select("doc").distinct())
     # A row that is repeated whole has one key; of its copies one stays, too.
