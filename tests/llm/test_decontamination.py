@@ -38,7 +38,11 @@ def plain_overlap(docs, items):
 def result(spark, tmp_path, docs, items):
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    return sorted(map(tuple, D.benchmark_overlap(spark, str(tmp_path)).collect()), key=repr)
+    return exact(D.benchmark_overlap(spark, str(tmp_path)))
+
+
+def exact(overlap):
+    return sorted(map(tuple, overlap.drop("close_items").collect()), key=repr)
 
 
 def test_overlap_equals_a_plain_search(spark, tmp_path):
@@ -69,11 +73,21 @@ def test_changed_passages_are_found_by_their_rarest_terms(spark):
     assert exact == {1: 0, 2: 0, 3: 0, 4: 0, 5: 60, 6: 0}
 
 
+def test_documents_list_the_items_they_resemble(spark, tmp_path):
+    # Made-up passages: one as it is, one with every fourth word changed, and a text of its own.
+    item = [f"a{i}" for i in range(60)]
+    texts = {1: item, 2: [f"new{i}" if i % 4 == 3 else w for i, w in enumerate(item)], 3: ["own"] * 30, 4: None}
+    docs = [(i, t and " ".join(t)) for i, t in texts.items()]
+    result(spark, tmp_path, docs, [(7, " ".join(item)), (None, " ".join(item)), (8, "own text")])
+    rows = D.benchmark_overlap(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_hit, r.close_items) for r in rows} == {1: (60, ["7"]), 2: (0, ["7"]), 3: (0, []), 4: (0, [])}
+
+
 def test_given_tables(spark, data_root, odd):
     for data_dir in (os.path.join(data_root, "sf0.01"), odd):
         docs = [tuple(r) for r in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()]
         items = [tuple(r) for r in spark.read.parquet(f"{data_dir}/benchmark.parquet").select("item_id", "text").collect()]
-        got = sorted(map(tuple, D.benchmark_overlap(spark, data_dir).collect()), key=repr)
+        got = exact(D.benchmark_overlap(spark, data_dir))
         assert got == plain_overlap(docs, items)
 
 

@@ -183,7 +183,13 @@ def close_passages(
     ``3 * length`` words, in any order. Passages with fewer different terms than ``enough`` say
     too little when taken apart; ``contamination`` finds them word for word.
     """
-    words, index = indexed(docs, items)
+    return close_stretches(*indexed(docs, items), length, rarest, enough)
+
+
+def close_stretches(
+    words: DataFrame, index: DataFrame, length: int = 13, rarest: int = 8, enough: int = 5
+) -> DataFrame:
+    """``close_passages`` of documents that are indexed already."""
     return proximity_matches(index, words, length, rarest, enough).join(
         broadcast_if_bounded(words.select("item", "item_id").distinct()), "item"
     ).select("doc", "item_id", "lo", "hi")
@@ -200,7 +206,13 @@ def contamination(
     matches nothing; an item with a NULL id makes hits but isn't listed. Repeated rows are
     judged alike and all returned; empty tables give an empty or clean result.
     """
-    words, index = indexed(docs, items)
+    return exact_overlap(*indexed(docs, items), length, min_percent)
+
+
+def exact_overlap(
+    words: DataFrame, index: DataFrame, length: int = 13, min_percent: int = 5
+) -> DataFrame:
+    """``contamination`` of documents that are indexed already."""
     before = Window.partitionBy("doc").orderBy("lo", "hi", "item").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -228,13 +240,22 @@ def contamination(
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document stems from the benchmark, and from which items."""
+    """How much of every document stems from the benchmark, and from which items.
+
+    ``close_items`` lists the items that have a passage in the document word for word or changed;
+    they don't count as hits.
+    """
     docs = load_table(spark, data_dir, "documents", ["doc_id", "text"])
     items = load_table(spark, data_dir, "benchmark", ["item_id", "text"])
-    return contamination(docs, items).select(
+    words, index = indexed(docs, items)
+    close = close_stretches(words, index).groupBy("doc").agg(
+        F.sort_array(F.collect_set("item_id")).alias("close_items")
+    )
+    return exact_overlap(words, index).join(close, "doc", "left").select(
         F.col("doc.id").alias("doc_id"), "n_words", "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+        F.coalesce("close_items", F.array().cast("array<string>")).alias("close_items"),
     )
 
 
