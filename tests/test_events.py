@@ -77,6 +77,12 @@ def test_a_short_wait_gives_the_same_if_no_event_is_late(spark, made):
         assert_same_rows(job(spark, made, waves=1, arrives_within=60).collect(), duck(sql, made))
 
 
+def test_a_stream_join_has_one_store_for_each_partition(spark, made, tmp_path):
+    E.click_conversions(spark, made, work=str(tmp_path), waves=1)
+    partition = tmp_path / "checkpoint/state/0/0"
+    assert [*partition.glob("*.zip")] and not [*partition.glob("*/*.zip")]
+
+
 def test_daily_summaries_answer_any_span(spark, odd):
     found = {(r.day, r.span_days): r for r in E.active_users(spark, odd).collect()}
     rows = duck("SELECT ts::DATE, user_id, value FROM events WHERE ts IS NOT NULL", odd)

click_conversions: keep a join's state in one store per partition

Symptom: click_conversions spent most of its CPU time in the state of the stream join, and even a small table took hundreds of MB of local disk.
Evidence: The join kept four RocksDB stores for each partition, and every write first looked its key up, only to keep a count of the rows.
Fix: Streams over staged tables now start with the join state format that has one store per partition, and without that count. A stream that began with four stores goes on with them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 520 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1712 -> 1215 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1831 -> 1544 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -37,8 +37,13 @@ def file_stream(
     )
 
 
-#: Keeps large state on disk, and is the only store for custom state with timers.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: RocksDB keeps large state on disk, and is the only store for custom state with timers. A join has
+#: one store for each partition, not four, and no key is looked up only to count the rows in a store.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": 3,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
@@ -57,7 +62,7 @@ def _settings(spark: SparkSession | None, wanted: dict[str, int | str | None]):
 
 def drain(
     writer: DataStreamWriter, spark: SparkSession | None = None,
-    state_partitions: int | None = None, state_store: str | None = None,
+    state_partitions: int | None = None, state_settings: dict[str, int | str] | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` on everything available now and wait until it is processed.
 
@@ -65,12 +70,10 @@ def drain(
     Spark fixes that number from the session's shuffle partitions when the query first
     starts (later restarts read it from the checkpoint), so the setting is applied only
     around ``start()`` - the query copies the session's settings then - and the
-    session's own value is restored at once.
+    session's own value is restored at once. So are ``state_settings``, which say how the
+    state is stored.
     """
-    with _settings(spark, {
-        "spark.sql.shuffle.partitions": state_partitions,
-        "spark.sql.streaming.stateStore.providerClass": state_store,
-    }):
+    with _settings(spark, {"spark.sql.shuffle.partitions": state_partitions, **(state_settings or {})}):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
@@ -117,7 +120,7 @@ def run_portions(
             file_stream(table.sparkSession, arrived, "parquet", table.schema, files_per_trigger) for _ in range(streams)
         ]
         drain(make_writer(*sources).option("checkpointLocation", f"{work}/checkpoint"),
-              table.sparkSession, state_store=STATE_STORE)
+              table.sparkSession, state_settings=STATE_ON_DISK)
 
 
 def store_batch(path: str, job: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
