@@ -2,6 +2,7 @@ import json
 import random
 from datetime import timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,42 @@ def test_a_stream_join_has_one_store_for_each_partition(spark, made, tmp_path):
     assert [*partition.glob("*.zip")] and not [*partition.glob("*/*.zip")]
 
 
+class OneUser:
+    """State and timers of one user in memory, with a count of the calls."""
+
+    def __init__(self):
+        self.runs, self.timers, self.calls = [], [], 0
+
+    def __getattribute__(self, name):
+        if name in ("exists", "get", "put", "clear", "listTimers", "registerTimer", "deleteTimer"):
+            self.calls += 1
+        return object.__getattribute__(self, name)
+
+    getListState = lambda self, name, schema: self
+    exists = lambda self: bool(self.runs)
+    get = lambda self: iter(self.runs)
+    put = lambda self, runs: setattr(self, "runs", list(runs))
+    clear = lambda self: self.runs.clear()
+    listTimers = lambda self: iter(self.timers)
+    registerTimer = lambda self, at: self.timers.append(at)
+    deleteTimer = lambda self, at: self.timers.remove(at)
+
+
+def test_silence_watch_sends_only_what_changes():
+    user, watch = OneUser(), E.SilenceWatch()
+    watch.init(user)
+    # The hours of events, the runs they leave, and the most calls this may take.
+    for hours, runs, most in (
+        ([100, 110], [(100, 110)], 3), ([105, 105, 100], [(100, 110)], 1), ([300], [(100, 110), (300, 300)], 2),
+        ([10], [(10, 10), (100, 110), (300, 300)], 4), ([58], [(10, 110), (300, 300)], 4),
+    ):
+        user.calls = 0
+        assert not [*watch.handleInputRows((1,), iter([pd.DataFrame({"at": [h * E.HOUR for h in hours]})]), None)]
+        assert user.calls <= most
+        assert user.runs == [(first * E.HOUR, last * E.HOUR) for first, last in runs]
+        assert user.timers == [(runs[0][1] + 48) * 3_600_000 + 1]
+
+
 def test_daily_summaries_answer_any_span(spark, odd):
     found = {(r.day, r.span_days): r for r in E.active_users(spark, odd).collect()}
     rows = duck("SELECT ts::DATE, user_id, value FROM events WHERE ts IS NOT NULL", odd)
