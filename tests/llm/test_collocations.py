@@ -107,3 +107,10 @@ def test_given_documents(spark, data_root, folder):
 
 def test_an_empty_table(spark):
     assert C.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_pair_hashes_are_short_and_tell_pairs_apart():
+    words = C.word_hashes(np.array([b"%d" % k for k in range(1000)], dtype=object))
+    hashes = C.pair_hashes(np.repeat(words, 1000), np.tile(words, 1000))
+    assert hashes.max() < 1 << 40
+    assert len(np.unique(hashes)) > 999_990
